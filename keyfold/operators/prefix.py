@@ -20,7 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-LONG_MIN = -(2**63)
+# Order value of the carry row: below every real row, with room for a "-1" frame bound.
+LONG_MIN = -(2**63) + 2
 
 _CARRY = "_carry_row"
 _BUCKET = "_bucket"

@@ -118,7 +118,9 @@ def lookup_as_of(
 
     Both sides are unioned and ordered by ``2*t + side`` so that a change at
     the event's instant sorts first; the hot-key-safe running maximum of
-    :func:`prefix_max` then picks the highest offset seen so far.
+    :func:`prefix_max` then picks the highest offset seen so far.  A
+    ``rank`` column on ``changes`` replaces ``(offset, partition)`` as the
+    order that decides which change wins.
     """
     ev = events.where(F.col(key).isNotNull())
     ev_cols = [c for c in ev.columns]
@@ -126,18 +128,19 @@ def lookup_as_of(
         *[F.col(c) for c in ev_cols],
         F.col(key).alias("_k"),
         (F.unix_micros("timestamp") * 2 + 1).alias("_o"),
-        F.lit(None).cast("struct<offset:bigint,partition:int,item:string,timestamp:timestamp>").alias("_ch"),
         F.lit(1).alias("_side"),
     )
+    rank = F.col("rank") if "rank" in changes.columns else F.struct("offset", "partition")
     right = changes.where(F.col("delivery_id").isNotNull()).select(
         F.col("delivery_id").alias("_k"),
         (F.unix_micros("timestamp") * 2).alias("_o"),
-        F.struct("offset", "partition", "item", "timestamp").alias("_ch"),
+        F.struct(rank.alias("rank"), "offset", "partition", "item", "timestamp").alias("_ch"),
         F.lit(0).alias("_side"),
         F.col("partition").alias("_cp"),
         F.col("offset").alias("_co"),
     )
     left = left.withColumn("_cp", F.col("partition")).withColumn("_co", F.col("offset"))
+    left = left.withColumn("_ch", F.lit(None).cast(right.schema["_ch"].dataType))
     both = left.unionByName(right, allowMissingColumns=True)
     out = prefix_max(
         both,
@@ -150,7 +153,8 @@ def lookup_as_of(
         drop_repeats=["_o", "_cp", "_co"],
         targets=F.col("_side") == 1,
     )
-    return out.where(F.col("_side") == 1).select(*ev_cols, "ref")
+    ref = F.struct(*[F.col(f"ref.{c}").alias(c) for c in ("offset", "partition", "item", "timestamp")])
+    return out.where(F.col("_side") == 1).select(*ev_cols, F.when(F.col("ref").isNotNull(), ref).alias("ref"))
 
 
 def join_as_of(events: DataFrame, changes: DataFrame, **kw) -> DataFrame:
@@ -172,4 +176,5 @@ def join_snapshot(events: DataFrame, table: DataFrame, *, key: str = "deliveryId
     broadcast only when its measured size is under the broadcast threshold.
     """
     t = table.select(F.col("delivery_id").alias("_k"), F.col("item").alias("_item"))
-    return events.join(t, events[key] == t["_k"], "inner").drop("_k").withColumnRenamed("_item", "item")
+    ev = events.drop("item") if "item" in events.columns else events
+    return ev.join(t, ev[key] == t["_k"], "inner").drop("_k").withColumnRenamed("_item", "item")

@@ -12,7 +12,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyfold.functions.payload import encode_delivery
@@ -159,3 +160,237 @@ def count_feed_publish(spark: SparkSession, root: str, out_dir: str | None = Non
     publish(count_records(counts), topic_dir, 0)
     publish(count_records(counts), topic_dir, 1)
     return read_compacted(spark, topic_dir)
+
+
+class BadPayloads(Exception):
+    """Raised by the strict job when any booking payload cannot be decoded."""
+
+    def __init__(self, report: DataFrame, count: int):
+        super().__init__(f"{count} booking payload(s) cannot be decoded; no counts were published")
+        self.report = report
+        self.count = count
+
+
+def strict_deliveries_per_item(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Strict mode: validate every payload first; publish counts only if all decode.
+
+    Raises :class:`BadPayloads`, carrying the report of bad records
+    (partition, offset, reason), when any record is bad.  Otherwise runs the
+    whole job and returns the published counts.
+    """
+    out_dir = out_dir or run_dir(spark, "deliveries_per_item_strict")
+    _, bad = split_bookings(spark, root, out_dir)
+    report = bad.select("partition", "offset", "reason")
+    n = report.count()
+    if n:
+        raise BadPayloads(report, n)
+    return deliveries_per_item(spark, root, out_dir)
+
+
+def deliveries_per_item_strict(spark: SparkSession, root: str) -> DataFrame:
+    """The strict job's report: bad records, or no rows when it published counts."""
+    try:
+        strict_deliveries_per_item(spark, root)
+    except BadPayloads as err:
+        return err.report
+    return spark.createDataFrame([], "partition int, offset bigint, reason string")
+
+
+# ---------------------------------------------------------------- incremental
+
+
+def _ref_state(changes: DataFrame) -> DataFrame:
+    """Per key the highest-offset change, tombstones kept: the carried table."""
+    best = F.max(F.struct("offset", "partition", "item", "timestamp")).alias("w")
+    return changes.where(F.col("delivery_id").isNotNull()).groupBy("delivery_id").agg(best).select(
+        "delivery_id", "w.offset", "w.partition", "w.item", "w.timestamp"
+    )
+
+
+def run_increment(
+    spark: SparkSession,
+    bookings_landing: DataFrame,
+    ref_landing: DataFrame,
+    store_dir: str,
+    day: dt.date,
+) -> bool:
+    """Process one UTC day: match its deliveries, carry the table and counts forward.
+
+    The stored reference table holds, per key, the highest-offset change of all
+    earlier days (deletes as tombstones).  A lookup at time ``t`` of this day
+    needs only that table and this day's changes up to ``t``, so no run revises
+    an earlier one.  Stored tables are written as new versions named by day and
+    a ledger records processed days; a day already in the ledger is skipped.
+    Returns whether the day was processed.
+    """
+    ledger_path = os.path.join(store_dir, "ledger")
+    ledger_day = day.isoformat()
+    if _ledger_has(spark, ledger_path, ledger_day):
+        return False
+    start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+    end = start + dt.timedelta(days=1)
+    in_day = (F.col("timestamp") >= instant(start)) & (F.col("timestamp") < instant(end))
+    prev = _ledger_last(spark, ledger_path)
+    day_changes = changelog(ref_landing.where(in_day))
+    if prev is not None:
+        state = spark.read.parquet(os.path.join(store_dir, "item_ref_table", prev))
+        counts = spark.read.parquet(os.path.join(store_dir, "item_counts", prev))
+        # The carried table enters the lookup as changes just before the day starts.
+        carried = state.withColumn("timestamp", instant(start - dt.timedelta(microseconds=1)))
+        lookup_changes = carried.unionByName(day_changes.select(*carried.columns))
+    else:
+        state = None
+        counts = spark.createDataFrame([], "item string, count bigint")
+        lookup_changes = day_changes
+    dels = good(decode_bookings(bookings_landing.where(in_day), unique=False))
+    day_counts = count_items(join_as_of(dels, lookup_changes))
+    new_counts = counts.unionByName(day_counts).groupBy("item").agg(F.sum("count").alias("count"))
+    new_state = _ref_state(day_changes if state is None else state.select(*day_changes.columns).unionByName(day_changes))
+    new_state.write.mode("overwrite").parquet(os.path.join(store_dir, "item_ref_table", ledger_day))
+    new_counts.write.mode("overwrite").parquet(os.path.join(store_dir, "item_counts", ledger_day))
+    spark.createDataFrame([(ledger_day,)], "day string").write.mode("append").parquet(ledger_path)
+    return True
+
+
+def _ledger_days(spark: SparkSession, ledger_path: str) -> list[str]:
+    """Processed days (one short row per day) from the ledger table."""
+    try:
+        return sorted(r.day for r in spark.read.parquet(ledger_path).distinct().collect())
+    except AnalysisException:
+        return []
+
+
+def _ledger_has(spark: SparkSession, ledger_path: str, day: str) -> bool:
+    return day in _ledger_days(spark, ledger_path)
+
+
+def _ledger_last(spark: SparkSession, ledger_path: str) -> str | None:
+    days = _ledger_days(spark, ledger_path)
+    return days[-1] if days else None
+
+
+def stored_counts(spark: SparkSession, store_dir: str) -> DataFrame:
+    last = _ledger_last(spark, os.path.join(store_dir, "ledger"))
+    if last is None:
+        return spark.createDataFrame([], "item string, count bigint")
+    return spark.read.parquet(os.path.join(store_dir, "item_counts", last))
+
+
+def feed_days(bookings_landing: DataFrame, ref_landing: DataFrame) -> list[dt.date]:
+    """UTC calendar days present in either feed (a handful of rows to the driver)."""
+    def utc_day(df: DataFrame) -> DataFrame:
+        return df.select(F.date_from_unix_date(F.floor(F.unix_micros("timestamp") / 86_400_000_000).cast("int")).alias("d"))
+
+    days = (
+        utc_day(bookings_landing)
+        .unionByName(utc_day(ref_landing))
+        .distinct()
+        .orderBy("d")
+        .collect()
+    )
+    return [r.d for r in days]
+
+
+def deliveries_per_item_incremental(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
+    """Daily runs in day order carrying table and counts forward; equals one full run.
+
+    The last day is run a second time to show a re-run changes nothing.
+    """
+    store_dir = store_dir or run_dir(spark, "deliveries_per_item_incremental")
+    b, r = bookings(spark, root), item_refs(spark, root)
+    days = feed_days(b, r)
+    for day in days:
+        run_increment(spark, b, r, store_dir, day)
+    if days:
+        run_increment(spark, b, r, store_dir, days[-1])
+    return stored_counts(spark, store_dir)
+
+
+# ------------------------------------------------------------ legacy seeding
+
+
+def seeded_item_counts(dels: DataFrame, changes: DataFrame, ref_seed: DataFrame, count_seed: DataFrame) -> DataFrame:
+    """Counts of a job started under new names, seeded from exported stores.
+
+    ``ref_seed`` (delivery_id, item) is each key's value before any change of
+    the feed: it joins the lookup as a change ranked below every real change,
+    so a delivery falls back to it only when its key has no change at or
+    before the delivery.  ``count_seed`` (item, count) is added to the counts.
+    """
+    seed_changes = ref_seed.where(F.col("item").isNotNull()).select(
+        "delivery_id",
+        "item",
+        F.lit(-1).cast("int").alias("partition"),
+        F.lit(-1).cast("long").alias("offset"),
+        F.timestamp_micros(F.lit(-(2**62))).alias("timestamp"),
+        F.struct(F.lit(0).alias("seeded"), F.lit(-1).cast("long").alias("offset"), F.lit(-1).alias("partition")).alias("rank"),
+    )
+    real = changes.withColumn("rank", F.struct(F.lit(1).alias("seeded"), F.col("offset"), F.col("partition")))
+    matched_counts = count_items(join_as_of(dels, real.unionByName(seed_changes)))
+    both = matched_counts.unionByName(count_seed.where(F.col("count").isNotNull()).select("item", "count"))
+    return both.groupBy("item").agg(F.sum("count").alias("count"))
+
+
+def deliveries_per_item_migrated(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Start under explicit names, seeded from the legacy stores, and count the feeds.
+
+    The legacy changelogs are exported to typed store tables (written), which
+    seed the lookup and the counts; the feeds are then processed from their
+    first offsets and the counts published to the count topic folder.
+    """
+    from keyfold.plans.legacy import legacy, store_tables, compacted
+    from keyfold.schemas import ITEM_COUNT_STORE, ITEM_REF_STORE
+
+    out_dir = out_dir or run_dir(spark, "deliveries_per_item_migrated")
+    stores_path = os.path.join(out_dir, "legacy_stores")
+    store_tables(compacted(legacy(spark, root))).write.mode("overwrite").partitionBy("store").parquet(stores_path)
+    stores = spark.read.parquet(stores_path)
+    ref_seed = stores.where(F.col("store") == ITEM_REF_STORE).select(F.col("key").alias("delivery_id"), "item")
+    count_seed = stores.where(F.col("store") == ITEM_COUNT_STORE).select(F.col("key").alias("item"), "count")
+    counts = seeded_item_counts(deliveries(spark, root), ref_changes(spark, root), ref_seed, count_seed)
+    topic_dir = os.path.join(out_dir, "delivery_booked_by_item_topic")
+    publish(count_records(counts), topic_dir, 0)
+    return decode_count_records(read_compacted(spark, topic_dir))
+
+
+# ------------------------------------------------------------------ sketches
+
+# Items a frequent-items sketch tracks; its count error is at most about
+# 3.5 / SKETCH_ITEMS of all records.
+SKETCH_ITEMS = 10_000
+
+
+def _top_k(df: DataFrame, col: str, k: int) -> DataFrame:
+    """Frequent-items sketch over ``col``: (value, estimated count) of the top ``k``.
+
+    The sketch is built per task and merged, in memory bounded by
+    :data:`SKETCH_ITEMS` whatever the number of rows or distinct values.
+    """
+    agg = df.agg(F.expr(f"approx_top_k(`{col}`, {k}, {SKETCH_ITEMS})").alias("top"))
+    return agg.select(F.explode("top").alias("t")).select(F.col("t.item").alias(col), F.col("t.count").alias("est"))
+
+
+def approx_top_items(spark: SparkSession, root: str, top: int = 20) -> DataFrame:
+    """Approximate ``top`` most delivered items, by a mergeable frequent-items sketch."""
+    m = matched(spark, root).select("item")
+    est = _top_k(m, "item", top)
+    ranked = est.withColumn("rank", F.row_number().over(Window.orderBy(F.col("est").desc(), F.col("item").asc())))
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "item", F.col("est").cast("long").alias("est_count"))
+
+
+def approx_hot_delivery_ids(spark: SparkSession, root: str, share: float = 0.0075) -> DataFrame:
+    """Delivery ids holding about ``share`` of the good bookings or more, by sketch.
+
+    With the sketch's error well under a tenth of a percent of all records,
+    every id above 1% is reported and none below 0.5%.
+    """
+    d = good(decode_bookings(bookings(spark, root))).where(F.col("deliveryId").isNotNull()).select("deliveryId")
+    n = d.agg(F.count(F.lit(1))).scalar()
+    est = _top_k(d, "deliveryId", int(2 / share))
+    return est.where(F.col("est") >= F.lit(share) * n).select("deliveryId", F.col("est").cast("long").alias("est_records"))
+
+
+def approx_distinct_deliveries_per_item(spark: SparkSession, root: str, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct delivery ids per item, by mergeable HLL sketches."""
+    m = matched(spark, root)
+    return m.groupBy("item").agg(F.hll_sketch_estimate(F.hll_sketch_agg("deliveryId", lg_k)).alias("est_distinct"))
