@@ -52,3 +52,37 @@ def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` below the shared folder."""
     path = os.path.join(shared_dir(spark), "runs", job, uuid.uuid4().hex[:12])
     return path
+
+
+_SHIPPED_CONF = "keyfold.package.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per session).
+
+    Jobs with Python stateful processors run library code on the executors.
+    When the package is not installed there, it is zipped into the shared
+    folder and added with ``addPyFile``.
+    """
+    if spark.conf.get(_SHIPPED_CONF, "false") == "true":
+        return
+    import shutil
+
+    here = os.path.dirname(os.path.abspath(__file__))
+    target = shared_dir(spark)
+    if "://" in target and not target.startswith("file:"):
+        # A remote shared folder: ship the package with --py-files instead.
+        spark.conf.set(_SHIPPED_CONF, "true")
+        return
+    local = target[len("file:") :] if target.startswith("file:") else target
+    base = os.path.join(local, "packages", uuid.uuid4().hex[:12], "keyfold")
+    os.makedirs(os.path.dirname(base), exist_ok=True)
+    archive = shutil.make_archive(base, "zip", root_dir=os.path.dirname(here), base_dir=os.path.basename(here))
+    sc = spark.sparkContext
+    sc.addPyFile(archive)
+    # Python runners started on the driver (stateful processors are checked
+    # there before a query starts) take their path from the function's
+    # environment rather than from the added files.
+    prior = sc.environment.get("PYTHONPATH")
+    sc.environment["PYTHONPATH"] = archive if not prior else archive + os.pathsep + prior
+    spark.conf.set(_SHIPPED_CONF, "true")
