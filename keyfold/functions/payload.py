@@ -10,7 +10,7 @@ marked with one reason so that jobs can fail, quarantine or report it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,23 +45,27 @@ def _tires(raw: Column) -> tuple[Column, Column]:
     return F.when(whole, dec.cast("int")), raw.isNull() | whole
 
 
-def decode_delivery(value: Column | str) -> Column:
-    """Decode payload bytes into a struct of the five fields plus outcome.
+def parse_payload(value: Column | str) -> Column:
+    """The payload's JSON parse: the five fields as raw text plus ``_corrupt``."""
+    v = F.col(value) if isinstance(value, str) else value
+    return F.from_json(utf8_text(v), _RAW, _JSON_OPTIONS)
 
-    The struct has ``deliveryId, truckId, numberOfTires, destination, item``,
-    ``corrupt`` (true for a bad record, whose five fields are then null) and
-    ``reason`` (null for a good record, else one of :data:`REASONS`).
+
+def delivery_from_parse(value: Column | str, parsed: Column) -> Column:
+    """The decoded struct (see :func:`decode_delivery`) from a parse column.
+
+    Give ``parsed`` as a column computed in an earlier projection so that the
+    JSON is parsed once per record, not once per use.
     """
     v = F.col(value) if isinstance(value, str) else value
-    text = utf8_text(v)
-    parsed = F.from_json(text, _RAW, _JSON_OPTIONS)
     tires, tires_ok = _tires(parsed["numberOfTires"])
+    not_object = utf8_text(v).rlike(_NOT_OBJECT)
     reason = (
         F.when(v.isNull(), F.lit("null_value"))
         .when(F.octet_length(v) == 0, F.lit("empty_value"))
         .when(
             parsed.isNull() | parsed["_corrupt"].isNotNull(),
-            F.when(text.rlike(_NOT_OBJECT), F.lit("not_an_object")).otherwise(F.lit("malformed")),
+            F.when(not_object, F.lit("not_an_object")).otherwise(F.lit("malformed")),
         )
         .when(~tires_ok, F.lit("bad_tires"))
     )
@@ -77,6 +81,28 @@ def decode_delivery(value: Column | str) -> Column:
     )
 
 
+def decode_delivery(value: Column | str) -> Column:
+    """Decode payload bytes into a struct of the five fields plus outcome.
+
+    The struct has ``deliveryId, truckId, numberOfTires, destination, item``,
+    ``corrupt`` (true for a bad record, whose five fields are then null) and
+    ``reason`` (null for a good record, else one of :data:`REASONS`).  In a
+    DataFrame pipeline prefer :func:`decode_payloads`, which parses once.
+    """
+    return delivery_from_parse(value, parse_payload(value))
+
+
+def decode_payloads(df: DataFrame, value: str = "value", out: str = "d") -> DataFrame:
+    """Add the decoded struct ``out`` for the payload column ``value``.
+
+    The parse sits in a one-element ``explode``: a filter on the decoded
+    fields (good or bad records) cannot be pushed below that node, so the
+    optimizer cannot copy the JSON parse into the filter and run it twice.
+    """
+    parsed = df.withColumn("_parsed", F.explode(F.array(parse_payload(value))))
+    return parsed.withColumn(out, delivery_from_parse(value, F.col("_parsed"))).drop("_parsed")
+
+
 def encode_delivery(fields: Column) -> Column:
     """The payload JSON of a delivery struct; null fields are left out."""
     return F.to_json(fields)

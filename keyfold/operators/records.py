@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.functions.payload import decode_delivery
+from keyfold.functions.payload import decode_payloads
 from keyfold.schemas import DELIVERY_FIELDS
-from keyfold.sources.landing import unique_records
+from keyfold.sources.landing import spread, unique_records
 
 
 def decode_bookings(landing: DataFrame, *, unique: bool = True) -> DataFrame:
@@ -17,10 +17,9 @@ def decode_bookings(landing: DataFrame, *, unique: bool = True) -> DataFrame:
     ``corrupt`` and ``reason``.  With ``unique`` each landed record appears
     once; only the envelope columns the decoder needs cross the shuffle.
     """
-    src = unique_records(landing, "timestamp", "value") if unique else landing
-    return src.select("partition", "offset", "timestamp", decode_delivery("value").alias("d")).select(
-        "partition", "offset", "timestamp", "d.*"
-    )
+    src = unique_records(landing, "timestamp", "value") if unique else spread(landing)
+    src = src.select("partition", "offset", "timestamp", "value")
+    return decode_payloads(src).select("partition", "offset", "timestamp", "d.*")
 
 
 def good(decoded: DataFrame) -> DataFrame:

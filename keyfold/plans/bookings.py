@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyfold.functions.payload import decode_delivery, encode_delivery, payload_field_names
+from keyfold.functions.payload import decode_payloads, encode_delivery, payload_field_names
 from keyfold.functions.text import utf8_text
 from keyfold.operators.counts import count_by
 from keyfold.operators.records import decode_bookings, delivery_struct, good, quarantine, rekey as rekey_records
@@ -41,13 +41,9 @@ def split_bookings(spark: SparkSession, root: str, out_dir: str | None = None) -
     """
     out_dir = out_dir or run_dir(spark, "split_bookings")
     src = unique_records(bookings(spark, root), "timestamp", "value")
-    both = src.select(
-        "partition",
-        "offset",
-        "timestamp",
-        decode_delivery("value").alias("d"),
-        utf8_text("value").alias("raw_value"),
-    ).select("partition", "offset", "timestamp", "d.*", "raw_value")
+    both = decode_payloads(src.select("partition", "offset", "timestamp", "value")).select(
+        "partition", "offset", "timestamp", "d.*", utf8_text("value").alias("raw_value")
+    )
     both = both.withColumn("raw_value", F.when(F.col("corrupt"), F.col("raw_value"))).withColumn(
         "outcome", F.when(F.col("corrupt"), "bad").otherwise("good")
     )
@@ -79,7 +75,7 @@ def unknown_payload_fields(spark: SparkSession, root: str, known: list[str] | No
     """
     known = known or DELIVERY_FIELDS
     src = unique_records(bookings(spark, root), "value")
-    d = src.select(decode_delivery("value")["corrupt"].alias("corrupt"), payload_field_names("value").alias("names"))
+    d = decode_payloads(src).select(F.col("d.corrupt").alias("corrupt"), payload_field_names("value").alias("names"))
     names = d.where(~F.col("corrupt")).select(F.explode("names").alias("field_name"))
     return count_by(names.where(~F.col("field_name").isin(known)), "field_name", "field_name").withColumnRenamed("count", "records")
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keyfold.functions.payload import decode_delivery
+from keyfold.functions.payload import decode_payloads
 from keyfold.functions.text import utf8_bytes, utf8_text
 from keyfold.functions.wire import long_to_be8
 from keyfold.schemas import BOOKING_TOPIC, ITEM_REF_TOPIC
@@ -97,9 +97,7 @@ def latest_by_key_stream(spark: SparkSession, landing: DataFrame, topic_dir: str
 def lookup_rows(landing: DataFrame, pre_filter: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Both topics as rows for :class:`AsOfLookup`, keyed by delivery id in ``_k``."""
     src = pre_filter(landing) if pre_filter is not None else landing
-    book = src.where(F.col("topic") == BOOKING_TOPIC).select(
-        "timestamp", "partition", "offset", decode_delivery("value").alias("d")
-    )
+    book = decode_payloads(src.where(F.col("topic") == BOOKING_TOPIC).select("timestamp", "partition", "offset", "value"))
     book = book.where(~F.col("d.corrupt") & F.col("d.deliveryId").isNotNull()).select(
         F.col("d.deliveryId").alias("_k"),
         F.lit(1).alias("side"),
@@ -199,7 +197,7 @@ def join_asof_stream(
 def quarantine_stream(spark: SparkSession, landing: DataFrame, table_dir: str, named: NamedQuery) -> StreamingQuery:
     """Set bad booking payloads aside in a table, with their reason."""
     book = landing.where(F.col("topic") == BOOKING_TOPIC).dropDuplicates(RECORD_ID)
-    bad = book.select("partition", "offset", "timestamp", utf8_text("value").alias("raw_value"), decode_delivery("value").alias("d"))
+    bad = decode_payloads(book).select("partition", "offset", "timestamp", utf8_text("value").alias("raw_value"), "d")
     bad = bad.where(F.col("d.corrupt")).select("partition", "offset", "timestamp", "raw_value", F.col("d.reason").alias("reason"))
     use_rocksdb_state(spark)
     return _run(bad.writeStream.format("parquet").option("path", table_dir).outputMode("append"), named, spark)
