@@ -213,6 +213,7 @@ def run_increment(
     ref_landing: DataFrame,
     store_dir: str,
     day: dt.date,
+    done: list[str] | None = None,
 ) -> bool:
     """Process one UTC day: match its deliveries, carry the table and counts forward.
 
@@ -221,16 +222,19 @@ def run_increment(
     needs only that table and this day's changes up to ``t``, so no run revises
     an earlier one.  Stored tables are written as new versions named by day and
     a ledger records processed days; a day already in the ledger is skipped.
-    Returns whether the day was processed.
+    ``done`` is the ledger's content when the caller already holds it (and is
+    kept up to date).  Returns whether the day was processed.
     """
     ledger_path = os.path.join(store_dir, "ledger")
     ledger_day = day.isoformat()
-    if _ledger_has(spark, ledger_path, ledger_day):
+    if done is None:
+        done = _ledger_days(spark, ledger_path)
+    if ledger_day in done:
         return False
     start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
     end = start + dt.timedelta(days=1)
     in_day = (F.col("timestamp") >= instant(start)) & (F.col("timestamp") < instant(end))
-    prev = _ledger_last(spark, ledger_path)
+    prev = max(done) if done else None
     day_changes = changelog(ref_landing.where(in_day))
     if prev is not None:
         state = spark.read.parquet(os.path.join(store_dir, "item_ref_table", prev))
@@ -249,6 +253,7 @@ def run_increment(
     new_state.write.mode("overwrite").parquet(os.path.join(store_dir, "item_ref_table", ledger_day))
     new_counts.write.mode("overwrite").parquet(os.path.join(store_dir, "item_counts", ledger_day))
     spark.createDataFrame([(ledger_day,)], "day string").write.mode("append").parquet(ledger_path)
+    done.append(ledger_day)
     return True
 
 
@@ -260,10 +265,6 @@ def _ledger_days(spark: SparkSession, ledger_path: str) -> list[str]:
         return []
 
 
-def _ledger_has(spark: SparkSession, ledger_path: str, day: str) -> bool:
-    return day in _ledger_days(spark, ledger_path)
-
-
 def _ledger_last(spark: SparkSession, ledger_path: str) -> str | None:
     days = _ledger_days(spark, ledger_path)
     return days[-1] if days else None
@@ -299,8 +300,9 @@ def deliveries_per_item_incremental(spark: SparkSession, root: str, store_dir: s
     store_dir = store_dir or run_dir(spark, "deliveries_per_item_incremental")
     b, r = bookings(spark, root), item_refs(spark, root)
     days = feed_days(b, r)
+    done = _ledger_days(spark, os.path.join(store_dir, "ledger"))
     for day in days:
-        run_increment(spark, b, r, store_dir, day)
+        run_increment(spark, b, r, store_dir, day, done)
     if days:
         run_increment(spark, b, r, store_dir, days[-1])
     return stored_counts(spark, store_dir)
