@@ -44,7 +44,7 @@ class NamedQuery:
     """A streaming query whose state lives under ``<root>/<app_id>/<name>``.
 
     ``stateful`` lists the stateful steps in plan order as
-    ``(step, store_name, grouping_key)``; it is the contract a restart must keep.
+    ``(step, store_name, grouping_key)``; a restart must keep it unchanged.
     """
 
     root: str
