@@ -88,7 +88,8 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Words are separated by ASCII spaces and compared exactly.  Passages of at
     least ``min_words`` words are found however many documents share them;
     overlapping ones are joined, and ``other_id`` is the smallest id of the
-    documents they were matched with.  Null, empty and short texts share nothing,
+    documents they were matched with.  A passage ends where it stops being equal to
+    its neighbours in the sorted order; a further document may share a few words more.  Null, empty and short texts share nothing,
     a passage that only its own document repeats is left out, and rows with one
     id count as one document.
 
