@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyfold.llm.quality import SPACES
 from keyfold.llm.tables import stored
 
 #: Exponents tried in one pass over the sources: 31 inner points make five halvings of the range.
@@ -78,7 +79,10 @@ def mixed(
     own; null and empty texts count one token; rows that repeat an id are rows
     like any others.
     """
-    words = F.size(F.array_remove(F.split(F.coalesce(F.col(text_col), F.lit("")), r"[ \x09-\x0D]+"), ""))
+    spaced = F.coalesce(F.col(text_col), F.lit(""))
+    for space in SPACES[1:]:
+        spaced = F.replace(spaced, F.lit(space), F.lit(" "))
+    words = F.size(F.array_remove(F.split(spaced, " "), ""))
     rows = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), (words + 1).cast("long").alias("n_tokens"))
     rows = stored(rows, "sizes")
     sources = stored(rows.groupBy("source").agg(F.sum("n_tokens").alias("tokens")), "sources")

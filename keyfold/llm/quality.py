@@ -12,6 +12,10 @@ from keyfold.llm.tables import stored
 
 WINDOW = 5
 
+SPACES = " \t\n\x0b\x0c\r"
+
+SYMBOLS = "#*$%&|<>"
+
 #: Measures of a text, in the order :func:`measured` returns them.
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines"]
 
@@ -46,11 +50,17 @@ def measured(df: DataFrame, text_col: str = "text") -> DataFrame:
     """
     row = df.select(F.struct("*").alias("row"))
     text = row.select("row", F.coalesce(F.col("row").getField(text_col), F.lit("")).alias("text"))
+    # Plain replacements and a split at one character take half the time of patterns.
+    spaced, plain = F.col("text"), F.col("text")
+    for space in SPACES[1:]:
+        spaced = F.replace(spaced, F.lit(space), F.lit(" "))
+    for symbol in SYMBOLS:
+        plain = F.replace(plain, F.lit(symbol), F.lit(""))
     split = text.select(
         "row",
-        F.array_remove(F.split("text", r"[ \x09-\x0D]+"), "").alias("words"),
-        F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^ \x09-\x0D]")).alias("lines"),
-        (F.length("text") - F.length(F.regexp_replace("text", r"[#*$%&|<>]+", F.lit("")))).cast("long").alias("n_symbols"),
+        F.array_remove(F.split(spaced, " "), "").alias("words"),
+        F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "").alias("lines"),
+        (F.length("text") - F.length(plain)).cast("long").alias("n_symbols"),
     )
     hashed = split.select(
         "row",
@@ -69,7 +79,9 @@ def measured(df: DataFrame, text_col: str = "text") -> DataFrame:
     at = ordered.withColumn("at", F.sort_array(F.transform(F.filter("ordered", same), lambda x: x["i"])))
     covered = F.transform("at", lambda p, k: F.least(F.lit(WINDOW), F.coalesce(F.get("at", k + 1) - p, F.lit(WINDOW))))
     total = F.aggregate(covered, F.lit(0), lambda a, b: a + b)
-    return at.withColumn("n_repeat_words", F.coalesce(total, F.lit(0)).cast("long")).select("row", *MEASURES)
+    measures = at.withColumn("n_repeat_words", F.coalesce(total, F.lit(0)).cast("long"))
+    # The optimizer moves no filter below inline(), so it can't repeat all this work in one.
+    return measures.select("row", F.inline(F.array(F.struct(*MEASURES))))
 
 
 def _votes() -> list[Column]:

@@ -94,3 +94,10 @@ def near_duplicate_groups(spark, sf_dir: str) -> DataFrame:
     """Fingerprint and group of every document of the corpus, so that copies can be dropped."""
     found = near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"))
     return found.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), F.col("component").alias("component_id"))
+
+
+def first_documents(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` without those that nearly copy one with a smaller id, with their columns as they were."""
+    found = near_duplicates(docs)
+    copies = found.where("id <> component").select(F.col("id").alias("doc_id")).distinct()
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
