@@ -32,24 +32,21 @@ def temperature(sources: DataFrame, budget: int, entropy: float, max_repeats: fl
         return 1.0
     share = F.col("tokens") / F.lit(float(total))
 
-    def too_flat(exponents: list[float]) -> list[bool]:
-        sums = []
-        for e in exponents:
-            power = F.pow(share, F.lit(e))
-            sums += [F.sum(power), F.sum(power * F.log(share)), F.max(F.pow(share, F.lit(e - 1)))]
-        found, out = sources.agg(*(x.alias(f"x{i}") for i, x in enumerate(sums))).first(), []
-        for i, e in enumerate(exponents):
-            norm, logs, most = found[3 * i : 3 * i + 3]
-            out.append(math.log(norm) - e * logs / norm > entropy * math.log(number) + 1e-9 or budget / total * most / norm > max_repeats + 1e-9)
-        return out
+    def too_flat(exponents: list[float]) -> int:
+        """How many of the exponents, which rise, break a limit."""
+        e = F.col("e")
+        sums = [F.sum(F.pow(share, e)).alias("norm"), F.sum(F.pow(share, e) * F.log(share)).alias("logs"), F.max(F.pow(share, e - 1)).alias("most")]
+        found = sources.select("tokens", F.explode(F.array(*map(F.lit, exponents))).alias("e")).groupBy("e").agg(*sums).collect()
+        spread = lambda x: math.log(x["norm"]) - x["e"] * x["logs"] / x["norm"]
+        return sum(spread(x) > entropy * math.log(number) + 1e-9 or budget / total * x["most"] / x["norm"] > max_repeats + 1e-9 for x in found)
 
     low, high = 0.0, 1.0
-    if not too_flat([low])[0]:
+    if not too_flat([low]):
         return low
     for _ in range(math.ceil(halvings / 5)):
         step = (high - low) / (POINTS + 1)
         flat = too_flat([low + step * (i + 1) for i in range(POINTS)])
-        low, high = low + step * sum(flat), low + step * (sum(flat) + 1)
+        low, high = low + step * flat, low + step * (flat + 1)
     return high
 
 

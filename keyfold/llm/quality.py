@@ -88,40 +88,39 @@ def _votes() -> list[Column]:
     return [F.when(F.expr(bad), -1).when(F.expr(good), 1).otherwise(0).alias(name) for name, (good, bad) in RULES.items()]
 
 
-def _posterior(model: VoteModel) -> Column:
-    """Probability that a text is good, from the columns of votes."""
-    odds = F.lit(math.log(model.prior / (1 - model.prior)))
-    for name in RULES:
-        alarm, caught = model.false_alarms[name], model.caught[name]
-        odds = odds + F.when(F.col(name) == 1, math.log((1 - alarm) / (1 - caught))).when(F.col(name) == -1, math.log(alarm / caught)).otherwise(0.0)
-    return 1 / (1 + F.exp(-odds))
+def _evidence(model: VoteModel, rule: str) -> dict[int, float]:
+    """What a vote adds to the log odds that a text is good; abstaining adds nothing."""
+    alarm, caught = model.false_alarms[rule], model.caught[rule]
+    return {1: math.log((1 - alarm) / (1 - caught)), -1: math.log(alarm / caught), 0: 0.0}
 
 
-def fit(measures: DataFrame, rounds: int = 12) -> VoteModel:
+def fit(measures: DataFrame, rounds: int = 30) -> VoteModel:
     """Learn the share of good texts and the rules' accuracies from their votes alone.
 
-    Texts are first counted by pattern of votes (at most 3 to the power of the
-    number of rules), so a round of expectation-maximisation reads a small
-    table.  A rule's rate of false alarms is held to :data:`MAX_FALSE_ALARMS`
-    and below the rate at which it catches bad texts, which keeps "good" from
-    changing sides.  Without texts
-    the starting values are returned.
+    Texts are first counted by pattern of votes.  There are at most 3 to the power
+    of the number of rules of these, so expectation-maximisation needs no further
+    pass over the texts.  A rule's rate of false alarms is held to
+    :data:`MAX_FALSE_ALARMS` and below the rate at which it catches bad texts, which
+    keeps "good" from changing sides.  Without texts the starting values are returned.
     """
-    patterns = stored(measures.select(*_votes()).groupBy(*RULES).agg(F.count("*").alias("n")), "votes")
+    patterns = measures.select(*_votes()).groupBy(*RULES).agg(F.count("*").alias("n")).collect()
+    total = sum(x["n"] for x in patterns)
     model = VoteModel(0.8, dict.fromkeys(RULES, MAX_FALSE_ALARMS), dict.fromkeys(RULES, 0.3))
-    for _ in range(rounds):
-        good = patterns.withColumn("p", _posterior(model))
-        sums = {"n": "n", "good": "n * p"}
-        for r in RULES:
-            sums |= {f"{r}_good": f"n * p * abs({r})", f"{r}_alarms": f"if({r} = -1, n * p, 0)", f"{r}_bad": f"n * (1 - p) * abs({r})", f"{r}_caught": f"if({r} = -1, n * (1 - p), 0)"}
-        found = good.agg(*(F.sum(F.expr(x).cast("double")).alias(name) for name, x in sums.items())).first()
-        if not found["n"]:
-            break
-        # One text more of each kind keeps the rates inside (0, 1).
+    for _ in range(rounds if total else 0):
+        evidence = {r: _evidence(model, r) for r in RULES}
+        prior = math.log(model.prior / (1 - model.prior))
+        good = [x["n"] / (1 + math.exp(-prior - sum(evidence[r][x[r]] for r in RULES))) for x in patterns]
+        bad = [x["n"] - g for x, g in zip(patterns, good)]
+
+        def rate(rule: str, texts: list[float], expected: float) -> float:
+            """Share of bad votes among a rule's votes on ``texts``, as if one more had voted as expected."""
+            votes = sum(n for x, n in zip(patterns, texts) if x[rule])
+            return (sum(n for x, n in zip(patterns, texts) if x[rule] == -1) + expected) / (votes + 1)
+
         model = VoteModel(
-            min(0.99, max(0.01, found["good"] / found["n"])),
-            {r: min(MAX_FALSE_ALARMS, (found[f"{r}_alarms"] + MAX_FALSE_ALARMS) / (found[f"{r}_good"] + 1)) for r in RULES},
-            {r: min(0.99, max(2 * MAX_FALSE_ALARMS, (found[f"{r}_caught"] + 0.3) / (found[f"{r}_bad"] + 1))) for r in RULES},
+            min(0.99, max(0.01, sum(good) / total)),
+            {r: min(MAX_FALSE_ALARMS, rate(r, good, MAX_FALSE_ALARMS)) for r in RULES},
+            {r: min(0.99, max(2 * MAX_FALSE_ALARMS, rate(r, bad, 0.3))) for r in RULES},
         )
     return model
 
@@ -133,8 +132,11 @@ def judged(measures: DataFrame, model: VoteModel, threshold: float = 0.5) -> Dat
     windows, fail outright; the others are kept from ``threshold`` on.
     """
     failed = F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words")
-    voted = measures.select("*", *_votes()).withColumn("quality", _posterior(model)).drop(*RULES)
-    return voted.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= threshold))
+    odds = F.lit(math.log(model.prior / (1 - model.prior)))
+    for rule, vote in zip(RULES, _votes()):
+        evidence = _evidence(model, rule)
+        odds = odds + F.when(vote == 1, evidence[1]).when(vote == -1, evidence[-1]).otherwise(0.0)
+    return measures.withColumn("quality", 1 / (1 + F.exp(-odds))).withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= threshold))
 
 
 def document_quality(spark, sf_dir: str) -> DataFrame:
