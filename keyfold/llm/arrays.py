@@ -68,7 +68,7 @@ def words(block: Block, inside: np.ndarray) -> Words:
 
 
 def _powers(base: int, n: int) -> np.ndarray:
-    if len(_POWERS.get(base, ())) < n:
+    if base not in _POWERS or len(_POWERS[base]) < n:
         steps = np.full(max(n, 1 << 20), base, np.uint64)
         steps[0] = 1
         _POWERS[base] = np.cumprod(steps)

@@ -34,6 +34,8 @@ MAX_ROWS, MAX_WORDS = 20_000, 2000
 #: Lengths in bytes of the beginnings of words that count as features.
 STEMS = (4, 5, 6)
 
+_NAMED = frozenset(" ".join(IDENTITY_TERMS).encode().split())
+
 _SEPARATORS = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
 
@@ -47,9 +49,11 @@ def features(text: bytes) -> set[bytes]:
     """Distinct words (runs of letters and digits, A-Z in lower case), and the beginnings of longer ones with a star.
 
     Beginnings stand for all forms of a word, also those that no labelled row has.
+    Identity terms get none, since these would tell the groups apart.
     """
     found = set(text.lower().translate(_SEPARATORS).split())
-    return found.union(*({w[:n] + b"*" for w in found if len(w) > n} for n in STEMS))
+    others = found - _NAMED
+    return found.union(*({w[:n] + b"*" for w in others if len(w) > n} for n in STEMS))
 
 
 def swapped(rows: np.ndarray, terms: list[list[int]]) -> np.ndarray:
