@@ -1,7 +1,7 @@
 """Vectorised words and hashes over Arrow batches of texts.
 
-The helpers take a batch's UTF-8 bytes as one array and work on blocks of a
-few megabytes, so memory does not depend on the batch size (only on the
+The helpers take a batch's UTF-8 bytes as one array and work on blocks of half a
+megabyte, so memory does not depend on the batch size (only on the
 longest single text).
 """
 
@@ -42,7 +42,7 @@ def texts(column: pa.Array) -> list[bytes]:
     return pc.fill_null(column.cast(pa.binary()), b"").to_pylist()
 
 
-def blocks(column: pa.Array, max_bytes: int = 2 << 20) -> Iterator[Block]:
+def blocks(column: pa.Array, max_bytes: int = 1 << 19) -> Iterator[Block]:
     """The texts of a column in blocks of about ``max_bytes``; null is empty."""
     column = pc.fill_null(column.cast(pa.large_binary()), b"")
     _, offsets, data = column.buffers()
@@ -69,7 +69,7 @@ def words(block: Block, inside: np.ndarray) -> Words:
 
 def _powers(base: int, n: int) -> np.ndarray:
     if base not in _POWERS or len(_POWERS[base]) < n:
-        steps = np.full(max(n, 1 << 20), base, np.uint64)
+        steps = np.full(max(n, 1 << 19), base, np.uint64)
         steps[0] = 1
         _POWERS[base] = np.cumprod(steps)
     return _POWERS[base]
