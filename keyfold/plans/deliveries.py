@@ -64,6 +64,14 @@ def enrich_field(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def daily_tires_booked(spark: SparkSession, root: str) -> DataFrame:
+    """Deliveries and tires per UTC day, destination and looked-up item, for planning a depot's stock."""
+    looked = join_as_of(deliveries(spark, root).withColumnRenamed("item", "payload_item"), ref_changes(spark, root))
+    day = F.date_from_unix_date(F.floor(F.unix_micros("timestamp") / 86_400_000_000).cast("int")).alias("day")
+    tires = F.coalesce(F.sum(F.col("numberOfTires").cast("long")), F.lit(0)).alias("tires")
+    return looked.groupBy(day, "destination", "item").agg(F.count("*").alias("deliveries"), tires)
+
+
 def enriched_deliveries(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write the enriched feed as a JSON topic keyed by deliveryId; read it back."""
     topic_dir = os.path.join(out_dir or run_dir(spark, "enriched_deliveries"), "enriched_delivery_topic")
@@ -128,6 +136,14 @@ def deliveries_per_item_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return count_items(join_snapshot(spark, root))
 
 
+def item_count_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Counts per item as of each delivery and by the final table, and how far late changes move them."""
+    as_of = count_items(matched(spark, root)).withColumnRenamed("count", "as_of")
+    final = count_items(join_snapshot(spark, root)).withColumnRenamed("count", "final")
+    both = as_of.join(final, "item", "full").select("item", *(F.coalesce(c, F.lit(0)).alias(f"count_{c}") for c in ("as_of", "final")))
+    return both.withColumn("drift", F.col("count_final") - F.col("count_as_of"))
+
+
 def count_changelog(spark: SparkSession, root: str) -> DataFrame:
     """Every change of an item's running count, in delivery order."""
     m = matched(spark, root).select("item", "timestamp", "partition", "offset")
@@ -235,6 +251,8 @@ def run_increment(
     end = start + dt.timedelta(days=1)
     in_day = (F.col("timestamp") >= instant(start)) & (F.col("timestamp") < instant(end))
     prev = max(done) if done else None
+    if prev is not None and ledger_day < prev:
+        raise ValueError(f"{ledger_day} comes before {prev}, which is already counted; its deliveries would see later items")
     day_changes = changelog(ref_landing.where(in_day))
     if prev is not None:
         state = spark.read.parquet(os.path.join(store_dir, "item_ref_table", prev))
@@ -261,7 +279,9 @@ def _ledger_days(spark: SparkSession, ledger_path: str) -> list[str]:
     """Processed days (one short row per day) from the ledger table."""
     try:
         return sorted(r.day for r in spark.read.parquet(ledger_path).distinct().collect())
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
 
 

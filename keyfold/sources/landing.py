@@ -54,20 +54,6 @@ def unique_records(df: DataFrame, *cols: str | Column, record_id: list[str] | No
     return df.dropDuplicates(rid)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer input splits than cores before CPU-heavy work.
-
-    A landing stored as a few large row groups scans as a few tasks; decoding
-    JSON inside those tasks would leave most cores idle.  Only then is the
-    input redistributed; a large landing already scans as many splits and is
-    returned unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def text_records(df: DataFrame) -> DataFrame:
     """Envelope with key and value decoded as UTF-8 text (U+FFFD for bad bytes)."""
     return df.select(

@@ -40,6 +40,7 @@ def scan_records_stream(spark: SparkSession, landing: DataFrame, table_dir: str,
 
     Copies are recognised by (topic, partition, offset) across micro-batches.
     """
+    use_rocksdb_state(spark)
     recs = text_records(landing.dropDuplicates(RECORD_ID))
     return _run(recs.writeStream.format("parquet").option("path", table_dir).outputMode("append"), named, spark)
 
@@ -131,11 +132,12 @@ def matched_stream(
 ) -> DataFrame:
     """Deliveries enriched with the item their id held at their time (append).
 
+    A record counts once, also when a later file holds it again.
     ``initial_refs`` (delivery_id, offset, partition, item, deleted) seeds the
     lookup store, for a job continuing under new names.
     """
     ship_package(landing.sparkSession)
-    rows = lookup_rows(landing, pre_filter)
+    rows = lookup_rows(landing.dropDuplicates(RECORD_ID), pre_filter)
     kw = {}
     if initial_refs is not None:
         kw["initialState"] = initial_refs.groupBy("delivery_id")

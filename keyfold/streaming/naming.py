@@ -79,7 +79,9 @@ class NamedQuery:
         """Refuse a restart whose stateful steps, store names or keys changed."""
         try:
             old = spark.read.text(self.signature_path).collect()
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             old = []
         if old:
             recorded = old[0].value

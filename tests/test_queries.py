@@ -142,3 +142,14 @@ def test_strict_job_reports_bad_payloads(spark, root):
     rep = deliveries.deliveries_per_item_strict(spark, root).toPandas()
     decoded = bookings.decode_json(spark, root).toPandas()
     assert len(rep) == int(decoded.corrupt.sum())
+
+
+def test_drift_and_daily_tires_add_up(spark, small):
+    drift = deliveries.item_count_drift(spark, small).toPandas()
+    joined, final = deliveries.join_asof(spark, small).toPandas(), deliveries.join_snapshot(spark, small).count()
+    assert drift.drift.sum() == final - len(joined)
+    assert drift[drift.count_as_of > 0].set_index("item").count_as_of.to_dict() == joined.item.value_counts().to_dict()
+    daily = deliveries.daily_tires_booked(spark, small).toPandas()
+    assert not daily.duplicated(["day", "destination", "item"]).any()
+    assert daily.groupby("item").deliveries.sum().to_dict() == joined.item.value_counts().to_dict()
+    assert daily.tires.sum() == deliveries.enrich_field(spark, small).toPandas().numberOfTires.sum()

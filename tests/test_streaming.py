@@ -70,3 +70,14 @@ def test_unnamed_state_warns_or_refuses(tmp_path):
         NamedQuery(str(tmp_path), "app", None, STORES, strict=True)
     NamedQuery(str(tmp_path), "app", "q", STORES, strict=True)
     assert os.path.basename(NamedQuery(str(tmp_path), "app", "q", STORES).checkpoint) == "q"
+
+
+def test_records_landed_again_count_once(spark, tmp_path):
+    landing, topic, cps = str(tmp_path / "landing"), str(tmp_path / "topic"), str(tmp_path / "cp")
+    named = NamedQuery(cps, "app", "again", STORES)
+    land(spark, landing, 1)
+    run(spark, landing, topic, named)
+    before = counts(spark, topic)
+    land(spark, landing, 1)
+    run(spark, landing, topic, named)
+    assert before and counts(spark, topic) == before
