@@ -118,10 +118,18 @@ def learned(docs: DataFrame, labels: DataFrame, train: Column, id_col: str = "do
     words = [*named, *(bytes(r["word"]) for r in top.collect())]
 
     place = {w: i for i, w in enumerate(words)}
-    kept = rows.select("toxic", F.array_intersect("words", F.array(*map(F.lit, words))).alias("words")).toArrow()
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in range(0, len(batch), 500):
+                some = batch.slice(part, 500)
+                places = [[place[w] for w in found if w in place] for found in some.column(1).to_pylist()]
+                yield pa.RecordBatch.from_arrays([some.column(0), pa.array(places, pa.list_(pa.int32()))], ["toxic", "places"])
+
+    kept = rows.select("toxic", "words").mapInArrow(find, "toxic int, places array<int>").toArrow()
     marks = np.zeros((len(kept), len(words)), bool)
-    for i, found in enumerate(kept["words"].to_pylist()):
-        marks[i, [place[w] for w in found]] = True
+    for i, places in enumerate(kept["places"].to_pylist()):
+        marks[i, places] = True
     weights, bias = fitted(marks, kept["toxic"].to_numpy(), [[place[t.encode()] for t in line] for line in terms], penalty)
     return Classifier(words, weights, bias)
 
