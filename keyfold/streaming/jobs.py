@@ -27,11 +27,14 @@ from keyfold.streaming.processors import COUNT_SCHEMA, MATCH_SCHEMA, AsOfLookup,
 from keyfold.streaming.sinks import keyed_sink
 
 
-def _run(writer, named: NamedQuery, spark: SparkSession, wait: bool = True) -> StreamingQuery:
+#: The step that recognises records landed again, as :meth:`NamedQuery.hold` takes it.
+UNIQUE = ("unique", "LANDED_RECORDS", ",".join(RECORD_ID))
+
+
+def _run(writer, named: NamedQuery, spark: SparkSession) -> StreamingQuery:
     named.check_and_record(spark)
     q = writer.option("checkpointLocation", named.checkpoint).queryName(named.name).trigger(availableNow=True).start()
-    if wait:
-        q.awaitTermination()
+    q.awaitTermination()
     return q
 
 
@@ -41,6 +44,7 @@ def scan_records_stream(spark: SparkSession, landing: DataFrame, table_dir: str,
     Copies are recognised by (topic, partition, offset) across micro-batches.
     """
     use_rocksdb_state(spark)
+    named.hold(UNIQUE)
     recs = text_records(landing.dropDuplicates(RECORD_ID))
     return _run(recs.writeStream.format("parquet").option("path", table_dir).outputMode("append"), named, spark)
 
@@ -63,6 +67,7 @@ def click_totals_stream(
     before the count, which a restart may add without losing the totals.
     """
     use_rocksdb_state(spark)
+    named.hold(UNIQUE, ("count", "CLICK_TOTALS", "link_id"))
     recs = landing.dropDuplicates(RECORD_ID)
     recs = recs.where(F.col("key").isNotNull() & F.col("value").isNotNull())
     if pre_filter is not None:
@@ -79,6 +84,7 @@ def latest_by_key_stream(spark: SparkSession, landing: DataFrame, topic_dir: str
     delete.  Copies cannot change a maximum.
     """
     use_rocksdb_state(spark)
+    named.hold(("table", "LATEST_BY_KEY", "delivery_id"))
     ch = landing.select(utf8_text("key").alias("delivery_id"), utf8_text("value").alias("item"), "partition", "offset", "timestamp")
     table = ch.where(F.col("delivery_id").isNotNull()).groupBy("delivery_id").agg(
         F.max(F.struct("offset", "partition", "item", "timestamp")).alias("w")
@@ -95,11 +101,18 @@ def latest_by_key_stream(spark: SparkSession, landing: DataFrame, topic_dir: str
     return _run(table.writeStream.outputMode("update").foreachBatch(keyed_sink(topic_dir, records)), named, spark)
 
 
-def lookup_rows(landing: DataFrame, pre_filter: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-    """Both topics as rows for :class:`AsOfLookup`, keyed by delivery id in ``_k``."""
+def lookup_rows(landing: DataFrame, pre_filter: Callable[[DataFrame], DataFrame] | None = None, stop_on_bad: bool = False) -> DataFrame:
+    """Both topics as rows for :class:`AsOfLookup`, keyed by delivery id in ``_k``.
+
+    Bad booking payloads are left out, or fail the query if ``stop_on_bad``.
+    """
     src = pre_filter(landing) if pre_filter is not None else landing
     book = decode_payloads(src.where(F.col("topic") == BOOKING_TOPIC).select("timestamp", "partition", "offset", "value"))
-    book = book.where(~F.col("d.corrupt") & F.col("d.deliveryId").isNotNull()).select(
+    good = ~F.col("d.corrupt")
+    if stop_on_bad:
+        where = F.format_string("bad booking payload at partition %d, offset %d: %s", "partition", "offset", "d.reason")
+        good = F.when(good, True).otherwise(F.raise_error(where).cast("boolean"))
+    book = book.where(good).where(F.col("d.deliveryId").isNotNull()).select(
         F.col("d.deliveryId").alias("_k"),
         F.lit(1).alias("side"),
         "timestamp",
@@ -129,6 +142,7 @@ def matched_stream(
     lookup_store: str,
     pre_filter: Callable[[DataFrame], DataFrame] | None = None,
     initial_refs: DataFrame | None = None,
+    stop_on_bad: bool = False,
 ) -> DataFrame:
     """Deliveries enriched with the item their id held at their time (append).
 
@@ -137,7 +151,7 @@ def matched_stream(
     lookup store, for a job continuing under new names.
     """
     ship_package(landing.sparkSession)
-    rows = lookup_rows(landing.dropDuplicates(RECORD_ID), pre_filter)
+    rows = lookup_rows(landing.dropDuplicates(RECORD_ID), pre_filter, stop_on_bad)
     kw = {}
     if initial_refs is not None:
         kw["initialState"] = initial_refs.groupBy("delivery_id")
@@ -156,26 +170,35 @@ def deliveries_per_item_stream(
     topic_dir: str,
     named: NamedQuery,
     *,
-    lookup_store: str,
-    count_store: str,
+    lookup_store: str | None = None,
+    count_store: str | None = None,
+    count_key: str = "item",
+    quarantine_dir: str | None = None,
+    stop_on_bad: bool = False,
     pre_filter: Callable[[DataFrame], DataFrame] | None = None,
     initial_refs: DataFrame | None = None,
     initial_counts: DataFrame | None = None,
     after_write: Callable[[int], None] | None = None,
-    wait: bool = True,
 ) -> StreamingQuery:
     """The whole job as a stream: look up, count per item, publish changed counts.
 
     ``landing`` carries both topics.  Both stores have the given names; each
     micro-batch publishes the new count of every item whose count changed,
     with the UTF-8 item as key and the count as 8-byte big-endian value.
+    ``count_key`` names another column of the matched deliveries to count by.
+
+    Bad booking payloads are set aside in ``quarantine_dir`` (``topic_dir`` with
+    ``_quarantine`` added if not given) by a query of their own, which keeps its
+    own place in the landing.  With ``stop_on_bad`` the first one fails the job
+    before its micro-batch is published; a later run without it resumes there.
     """
     use_rocksdb_state(spark)
-    matched = matched_stream(landing, lookup_store, pre_filter, initial_refs)
+    _, lookup_store, count_store = named.hold(UNIQUE, ("lookup", lookup_store, "deliveryId"), ("count", count_store, count_key))
+    matched = matched_stream(landing, lookup_store, pre_filter, initial_refs, stop_on_bad)
     kw = {}
     if initial_counts is not None:
         kw["initialState"] = initial_counts.groupBy("item")
-    counts = matched.select("item").groupBy("item").transformWithStateInPandas(
+    counts = matched.select(F.col(count_key).cast("string").alias("item")).groupBy("item").transformWithStateInPandas(
         statefulProcessor=ItemCounter(count_store),
         outputStructType=COUNT_SCHEMA,
         outputMode="Append",
@@ -183,14 +206,19 @@ def deliveries_per_item_stream(
         **kw,
     )
     sink = keyed_sink(topic_dir, lambda b: _count_records(b, "item"), after_write)
-    return _run(counts.writeStream.outputMode("append").foreachBatch(sink), named, spark, wait)
+    done = _run(counts.writeStream.outputMode("append").foreachBatch(sink), named, spark)
+    if not stop_on_bad:
+        aside = NamedQuery(named.root, named.app_id, f"{named.name}_quarantine")
+        quarantine_stream(spark, landing, quarantine_dir or f"{topic_dir}_quarantine", aside)
+    return done
 
 
 def join_asof_stream(
-    spark: SparkSession, landing: DataFrame, table_dir: str, named: NamedQuery, *, lookup_store: str
+    spark: SparkSession, landing: DataFrame, table_dir: str, named: NamedQuery, *, lookup_store: str | None = None
 ) -> StreamingQuery:
     """Append every matched delivery once to a table (the stream-table join alone)."""
     use_rocksdb_state(spark)
+    _, lookup_store = named.hold(UNIQUE, ("lookup", lookup_store, "deliveryId"))
     matched = matched_stream(landing, lookup_store)
     out = matched.select("partition", "offset", "timestamp", "deliveryId", "item", "ref_offset")
     return _run(out.writeStream.format("parquet").option("path", table_dir).outputMode("append"), named, spark)
@@ -198,10 +226,10 @@ def join_asof_stream(
 
 def quarantine_stream(spark: SparkSession, landing: DataFrame, table_dir: str, named: NamedQuery) -> StreamingQuery:
     """Set bad booking payloads aside in a table, with their reason."""
-    book = landing.where(F.col("topic") == BOOKING_TOPIC).dropDuplicates(RECORD_ID)
-    bad = decode_payloads(book).select("partition", "offset", "timestamp", utf8_text("value").alias("raw_value"), "d")
-    bad = bad.where(F.col("d.corrupt")).select("partition", "offset", "timestamp", "raw_value", F.col("d.reason").alias("reason"))
     use_rocksdb_state(spark)
+    named.hold(UNIQUE)
+    bad = decode_payloads(landing.where(F.col("topic") == BOOKING_TOPIC)).where("d.corrupt").dropDuplicates(RECORD_ID)
+    bad = bad.select("partition", "offset", "timestamp", utf8_text("value").alias("raw_value"), F.col("d.reason").alias("reason"))
     return _run(bad.writeStream.format("parquet").option("path", table_dir).outputMode("append"), named, spark)
 
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 import os
+import uuid
 import warnings
 from dataclasses import dataclass, field
 
@@ -43,60 +44,73 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 class NamedQuery:
     """A streaming query whose state lives under ``<root>/<app_id>/<name>``.
 
-    ``stateful`` lists the stateful steps in plan order as
-    ``(step, store_name, grouping_key)``; a restart must keep it unchanged.
+    A job declares its stateful steps with :meth:`hold`, from its own arguments.
+    Without a name the query runs in a new folder, so a restart begins from
+    nothing; ``strict`` refuses that.
     """
 
     root: str
     app_id: str
-    name: str | None
-    stateful: list[tuple[str, str | None, str]] = field(default_factory=list)
+    name: str | None = None
     strict: bool = False
+    stateful: list[tuple[str, str, str]] = field(default_factory=list, init=False)
 
-    def __post_init__(self) -> None:
-        unnamed = [s for s in self.stateful if not s[1]]
-        if not self.name or unnamed:
-            what = "the query" if not self.name else ", ".join(s[0] for s in unnamed)
-            msg = f"state of {what} has no explicit name; a restart or an edit of the job would lose it"
+    def hold(self, *steps: tuple[str, str | None, str]) -> list[str]:
+        """Take the job's stateful steps, source first, as ``(step, store name, grouping key)``.
+
+        Everything without a name is reported at once, as a warning or, if
+        strict, as an error.  Returns the store names; steps without one get a
+        name from their position.
+        """
+        unnamed = [f"store of {step}" for step, store, _ in steps if not store]
+        if not self.name:
+            unnamed.insert(0, "query")
+        if unnamed:
+            msg = f"without an explicit name: {', '.join(unnamed)}; a restart or an edit of the job would lose this state"
             if self.strict:
                 raise NamingError(msg)
-            warnings.warn(msg, stacklevel=2)
+            warnings.warn(msg, stacklevel=3)
+        self.name = self.name or f"unnamed-{uuid.uuid4().hex}"
+        self.stateful = [(step, store or f"{step}_{i}", key) for i, (step, store, key) in enumerate(steps)]
+        return [store for _, store, _ in self.stateful]
 
     @property
     def checkpoint(self) -> str:
         if not self.name:
-            raise NamingError("an unnamed query has no stable checkpoint")
+            raise NamingError("an unnamed query has no checkpoint before it starts")
         return os.path.join(self.root, self.app_id, self.name)
 
     @property
     def signature_path(self) -> str:
         return os.path.join(self.checkpoint, "_stateful_plan")
 
-    def signature(self) -> str:
-        return json.dumps([list(s) for s in self.stateful])
-
-    def check_and_record(self, spark: SparkSession) -> None:
-        """Refuse a restart whose stateful steps, store names or keys changed."""
+    def recorded(self, spark: SparkSession) -> list[list[str]] | None:
+        """Stateful steps of the job that owns the checkpoint; None before its first start."""
         try:
-            old = spark.read.text(self.signature_path).collect()
+            lines = spark.read.text(self.signature_path).collect()
         except AnalysisException as e:
             if e.getCondition() != "PATH_NOT_FOUND":
                 raise
-            old = []
-        if old:
-            recorded = old[0].value
-            if recorded != self.signature():
-                raise NamingError(
-                    f"query {self.name!r} was started with stateful steps {recorded} and is now {self.signature()}; "
-                    "run the changed job under new names (and migrate its state) instead"
-                )
-            return
-        spark.createDataFrame([(self.signature(),)], "value string").coalesce(1).write.mode("overwrite").text(self.signature_path)
-
-    def store_operator(self, store_name: str) -> int:
+            return None
+        return json.loads(lines[0].value) if lines else None
+
+    def check_and_record(self, spark: SparkSession) -> None:
+        """Refuse a restart whose stateful steps, store names or keys changed."""
+        old, new = self.recorded(spark), [list(s) for s in self.stateful]
+        if old is None:
+            spark.createDataFrame([(json.dumps(new),)], "value string").coalesce(1).write.mode("overwrite").text(self.signature_path)
+        elif old != new:
+            raise NamingError(
+                f"query {self.name!r} was started with stateful steps {old} and is now {new}; "
+                "run the changed job under new names (and migrate its state) instead"
+            )
+
+    def store_operator(self, spark: SparkSession, store_name: str) -> int:
         """Operator id of the stateful step that owns ``store_name``.
 
         Spark numbers stateful operators from the sink back to the source.
         """
-        names = [s[1] for s in self.stateful]
+        names = [store for _, store, _ in self.recorded(spark) or []]
+        if store_name not in names:
+            raise NamingError(f"query {self.name!r} has no store {store_name!r}, only {names}")
         return len(names) - 1 - names.index(store_name)

@@ -1,19 +1,21 @@
 """The streaming job on the hand-built timeline: micro-batches, restart, naming."""
 
 import os
-import warnings
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from keyfold.plans.deliveries import decode_count_records
+from keyfold.schemas import BOOKING_TOPIC
 from keyfold.sources.landing import read_landing_stream
 from keyfold.sources.topics import read_compacted, read_topic
 from keyfold.streaming import jobs, state
 from keyfold.streaming.naming import NamedQuery, NamingError
+from conftest import envelope_rows
 from test_tables import timeline_landings
 
-STORES = [("lookup", "ITEM_REF_STORE", "deliveryId"), ("count", "ITEM_COUNT_STORE", "item")]
+STORES = {"lookup_store": "ITEM_REF_STORE", "count_store": "ITEM_COUNT_STORE"}
 
 
 def land(spark, folder, batch):
@@ -27,9 +29,7 @@ def land(spark, folder, batch):
 
 def run(spark, landing, topic, named, **kw):
     stream = read_landing_stream(spark, landing, files_per_batch=1)
-    jobs.deliveries_per_item_stream(
-        spark, stream, topic, named, lookup_store="ITEM_REF_STORE", count_store="ITEM_COUNT_STORE", **kw
-    )
+    jobs.deliveries_per_item_stream(spark, stream, topic, named, **STORES | kw)
 
 
 def counts(spark, topic):
@@ -38,14 +38,15 @@ def counts(spark, topic):
 
 def test_timeline_stream_restart_and_state(spark, tmp_path):
     landing, topic, cps = str(tmp_path / "landing"), str(tmp_path / "topic"), str(tmp_path / "cp")
-    named = NamedQuery(cps, "app", "deliveries", STORES)
+    named = NamedQuery(cps, "app", "deliveries")
     land(spark, landing, 1)
     run(spark, landing, topic, named)
     assert counts(spark, topic) == {"A": 1, "B": 2}
 
     land(spark, landing, 2)
-    with pytest.raises(NamingError):
-        NamedQuery(cps, "app", "deliveries", [STORES[0], ("count", "ITEM_COUNT_STORE", "truckId")]).check_and_record(spark)
+    for change in ({"count_key": "truckId"}, {"lookup_store": "OTHER"}):
+        with pytest.raises(NamingError):
+            run(spark, landing, topic, NamedQuery(cps, "app", "deliveries"), **change)
     run(spark, landing, topic, named, pre_filter=lambda df: df.where(F.col("topic").isNotNull()))
     assert counts(spark, topic) == {"A": 2, "B": 3}
 
@@ -61,20 +62,35 @@ def test_timeline_stream_restart_and_state(spark, tmp_path):
     }
 
 
-def test_unnamed_state_warns_or_refuses(tmp_path):
-    with warnings.catch_warnings(record=True) as caught:
-        warnings.simplefilter("always")
-        NamedQuery(str(tmp_path), "app", "q", [("count", None, "item")])
-    assert caught
-    with pytest.raises(NamingError):
-        NamedQuery(str(tmp_path), "app", None, STORES, strict=True)
-    NamedQuery(str(tmp_path), "app", "q", STORES, strict=True)
-    assert os.path.basename(NamedQuery(str(tmp_path), "app", "q", STORES).checkpoint) == "q"
+def test_unnamed_job_warns_and_runs_or_is_refused(spark, tmp_path):
+    landing, topic, cps = str(tmp_path / "landing"), str(tmp_path / "topic"), str(tmp_path / "cp")
+    land(spark, landing, 1)
+    unnamed = {"lookup_store": None, "count_store": None}
+    with pytest.raises(NamingError, match="query, store of lookup, store of count"):
+        run(spark, landing, topic, NamedQuery(cps, "app", strict=True), **unnamed)
+    assert not os.path.exists(topic)
+    with pytest.warns(UserWarning, match="query, store of lookup, store of count"):
+        run(spark, landing, topic, NamedQuery(cps, "app"), **unnamed)
+    assert counts(spark, topic) == {"A": 1, "B": 2}
+
+
+def test_bad_payload_stops_the_strict_job_and_is_set_aside_otherwise(spark, tmp_path):
+    landing, topic, cps = str(tmp_path / "landing"), str(tmp_path / "topic"), str(tmp_path / "cp")
+    named = NamedQuery(cps, "app", "deliveries")
+    land(spark, landing, 1)
+    # A truncated payload, made up for this test.
+    envelope_rows(spark, [(None, b'{"deliveryId": "d1', 0, 900, 1)], BOOKING_TOPIC).write.mode("append").parquet(landing)
+    with pytest.raises(StreamingQueryException, match="partition 0, offset 900"):
+        jobs.deliveries_per_item_stream(spark, read_landing_stream(spark, landing), topic, named, **STORES, stop_on_bad=True)
+    jobs.deliveries_per_item_stream(spark, read_landing_stream(spark, landing), topic, named, **STORES)
+    assert counts(spark, topic) == {"A": 1, "B": 2}
+    aside = spark.read.parquet(f"{topic}_quarantine").collect()
+    assert [(r.offset, r.raw_value) for r in aside] == [(900, '{"deliveryId": "d1')]
 
 
 def test_records_landed_again_count_once(spark, tmp_path):
     landing, topic, cps = str(tmp_path / "landing"), str(tmp_path / "topic"), str(tmp_path / "cp")
-    named = NamedQuery(cps, "app", "again", STORES)
+    named = NamedQuery(cps, "app", "again")
     land(spark, landing, 1)
     run(spark, landing, topic, named)
     before = counts(spark, topic)
