@@ -150,6 +150,10 @@ def leaked_questions(spark, sf_dir: str) -> DataFrame:
 
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item, with their columns as they were."""
-    leaked = contaminated(docs, benchmark).select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` that hold no benchmark item, with their columns as they were.
+
+    Texts are told apart by their hash, so null and repeated ids do no harm.
+    """
+    text_hash = F.xxhash64("text")
+    leaked = contaminated(docs.select(text_hash.alias("text_hash"), "text"), benchmark, "text_hash").select("id").distinct()
+    return docs.select(F.struct("*").alias("row"), text_hash.alias("text_hash")).join(leaked, F.col("text_hash") == F.col("id"), "left_anti").select("row.*")

@@ -114,7 +114,11 @@ def training_mixture(spark, sf_dir: str) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` as often as the mixture reads them, with their columns as they were."""
-    chosen = mixed(docs).groupBy("id").agg(F.count("*").alias("times"))
-    times = chosen.select(F.col("id").alias("doc_id"), F.explode(F.sequence(F.lit(1), F.col("times"))).alias("time"))
-    return docs.join(times.select("doc_id"), "doc_id").select(*docs.columns)
+    """The rows of ``docs`` as often as the mixture reads them, with their columns as they were.
+
+    Rows of one source that share an id, or have none, are read equally often.
+    """
+    times = mixed(docs).groupBy("id", F.col("source").alias("name")).agg((F.max("copy") + 1).alias("times"))
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "source")
+    read = rows.join(times, F.col("doc_id").eqNullSafe(F.col("id")) & F.col("source").eqNullSafe(F.col("name")))
+    return read.select("row", F.explode(F.sequence(F.lit(1), F.col("times")))).select("row.*")

@@ -32,15 +32,16 @@ def simhash(text: bytes, shingle_words: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3) -> DataFrame:
-    """``id`` and ``fingerprint`` (its 64 bits as a signed long) of every row."""
+    """``id``, ``text_hash`` and ``fingerprint`` (its 64 bits as a signed long) of every row."""
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = np.array([simhash(t, shingle_words) for t in texts(batch.column(1))], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], ["id", "fingerprint"])
+            prints = np.array([simhash(t, shingle_words) for t in texts(batch.column(2))], np.uint64)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(prints.view(np.int64))], ["id", "text_hash", "fingerprint"])
 
-    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(run, "id long, fingerprint long")
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
+    return rows.mapInArrow(run, "id long, text_hash long, fingerprint long")
 
 
 def _signed(x: int) -> int:
@@ -48,10 +49,9 @@ def _signed(x: int) -> int:
 
 
 def links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
-    """Pairs ``a``, ``b`` of rows whose fingerprints differ in at most ``max_bits`` bits.
+    """Pairs ``a``, ``b`` of fingerprints that differ in at most ``max_bits`` bits.
 
-    ``prints`` has one row for each fingerprint, with the long columns ``node``
-    and ``fingerprint``.  The 64 bits are cut into so few segments that one of
+    ``prints`` has one row for each ``fingerprint``, a long.  The 64 bits are cut into so few segments that one of
     them differs in one bit at most.  Two such segments agree once the bit is
     left out, and one of the two has a zero there already: so each fingerprint
     is indexed by its plain segments, looked up by its segments with each of
@@ -65,29 +65,29 @@ def links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
         plain.append(F.struct(F.lit(number).alias("segment"), part.alias("bits")))
         without = [F.when(part.bitwiseAND(F.lit(_signed(1 << b))) != 0, part.bitwiseXOR(F.lit(_signed(1 << b)))) for b in range(low, high)]
         variants += [F.struct(F.lit(number).alias("segment"), bits.alias("bits"), F.lit(bits is part).alias("whole")) for bits in [part, *without]]
-    index = prints.select(F.col("node").alias("a"), F.col("fingerprint").alias("x"), F.explode(F.array(*plain)).alias("key")).select("a", "x", "key.*")
-    wanted = prints.select(F.col("node").alias("b"), F.col("fingerprint").alias("y"), F.explode(F.array(*variants)).alias("key"))
-    wanted = wanted.select("b", "y", "key.*").where("bits is not null")
-    # Rows that agree in a whole segment meet from both sides; one is enough.
-    return index.join(wanted, ["segment", "bits"]).where((F.expr("bit_count(x ^ y)") <= max_bits) & (~F.col("whole") | F.expr("x < y"))).select("a", "b")
+    index = prints.select(F.col("fingerprint").alias("a"), F.explode(F.array(*plain)).alias("key")).select("a", "key.*")
+    wanted = prints.select(F.col("fingerprint").alias("b"), F.explode(F.array(*variants)).alias("key")).select("b", "key.*").where("bits is not null")
+    # Fingerprints that agree in a whole segment meet from both sides; one is enough.
+    return index.join(wanted, ["segment", "bits"]).where((F.expr("bit_count(a ^ b)") <= max_bits) & (~F.col("whole") | F.expr("a < b"))).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """``id``, ``fingerprint`` and ``component`` of every row of ``docs``.
+    """``id``, ``text_hash``, ``fingerprint`` and ``component`` of every row of ``docs``.
 
     Rows are linked when their fingerprints differ in at most ``max_bits`` bits;
     ``component`` is the smallest id reachable over links.  Null, empty and blank
     texts have fingerprint 0 and are linked like any others; rows with a null id
-    keep their fingerprint and get the component of the others that share it.
+    get the component of the rows they are linked to, or null if none has an id.
     Equal fingerprints are one node of the search, so a text copied any number
-    of times costs as much as one.
+    of times costs as much as one; rows that repeat an id with another text stay apart.
     """
     spark = docs.sparkSession
     prints = stored(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
-    nodes = stored(prints.groupBy("fingerprint").agg(F.min("id").alias("node")), "nodes")
-    linked = components(spark, links(nodes.where("node is not null"), max_bits))
-    named = nodes.join(linked, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component"))
-    return prints.join(named, "fingerprint").select("id", "fingerprint", "component")
+    nodes = stored(prints.groupBy("fingerprint").agg(F.min("id").alias("first")), "nodes")
+    linked = components(spark, links(nodes.select("fingerprint"), max_bits)).select(F.col("node").alias("fingerprint"), F.col("component").alias("root"))
+    named = nodes.join(linked, "fingerprint", "left").select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
+    smallest = named.groupBy("root").agg(F.min("first").alias("component"))
+    return prints.join(named.join(smallest, "root").select("fingerprint", "component"), "fingerprint").select("id", "text_hash", "fingerprint", "component")
 
 
 def near_duplicate_groups(spark, sf_dir: str) -> DataFrame:
@@ -97,7 +97,20 @@ def near_duplicate_groups(spark, sf_dir: str) -> DataFrame:
 
 
 def first_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without those that nearly copy one with a smaller id, with their columns as they were."""
-    found = near_duplicates(docs)
-    copies = found.where("id <> component").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One row of ``docs`` for each group of near copies, with its columns as they were.
+
+    It is the row with the smallest id (of several texts with that id, any one).
+    Rows that repeat both id and text count as one.  Where no row of a group has
+    an id, each of its different texts stays.
+    """
+    found = stored(near_duplicates(docs).groupBy("id", "text_hash", "component").agg(F.count("*").alias("n")), "groups")
+    first = found.where("id = component").groupBy("component").agg(F.min("text_hash").alias("first"))
+    copies = found.join(first, "component").where("not (id <=> component and text_hash = first)")
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("text_hash"))
+    listed = lambda rows: rows.select("id", "text_hash")
+
+    kept = docs.select(F.struct("*").alias("row"), "doc_id", "text").join(listed(copies), same, "left_anti")
+    # Few rows are repeated whole, so only these are grouped by their text.
+    repeated = listed(found.where("n > 1"))
+    once = kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, same, "left_anti").unionByName(once).select("row.*")

@@ -12,8 +12,8 @@ def test_links_are_all_pairs_within_three_bits(spark):
     base = [rng.getrandbits(64) for _ in range(20)]
     prints = {b ^ sum(1 << k for k in rng.sample(range(64), rng.randrange(6))) for b in base for _ in range(12)} | {0, 7, (1 << 64) - 1}
     signed = [x - (1 << 64) if x >> 63 else x for x in sorted(prints)]
-    found = links(spark.createDataFrame(list(enumerate(signed)), "node long, fingerprint long")).collect()
-    wanted = {(i, j) for i, x in enumerate(signed) for j, y in enumerate(signed) if i < j and ((x ^ y) & ((1 << 64) - 1)).bit_count() <= 3}
+    found = links(spark.createDataFrame([(x,) for x in signed], "fingerprint long")).collect()
+    wanted = {(min(x, y), max(x, y)) for i, x in enumerate(signed) for y in signed[:i] if ((x ^ y) & ((1 << 64) - 1)).bit_count() <= 3}
     assert {tuple(sorted(r)) for r in found} == wanted
 
 
@@ -35,6 +35,13 @@ def test_odd_texts(spark, odd_texts, no_texts):
     assert shared_passages(no_texts).count() == 0
 
 
+def test_repeated_and_missing_ids(spark):
+    one, two = ("first text with several words of its own", "another story about quite different things")
+    rows = [(3, one), (3, one), (5, one), (5, two), (7, two), (None, two), (None, "no id here at all"), (None, "no id here at all")]
+    kept = [tuple(r) for r in first_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert sorted(kept, key=str) == [(3, one), (5, two), (None, "no id here at all")]
+
+
 def test_shared_passages_are_found_and_short_ones_are_not(spark):
     rng = random.Random(3)
     text = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))

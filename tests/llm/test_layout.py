@@ -20,6 +20,9 @@ def test_mixture_keeps_weights_and_budget(spark, odd_texts, no_texts):
     assert 0.1 < weights["small"] == weights["none"] <= 0.3 and found.groupby("id").size().max() <= 3
     blocks = found[found.block < 9].groupby("block")
     assert (blocks.slot.max() + 1 == blocks.size()).all() and (blocks.n_tokens.sum() - 1000).abs().max() <= 40
+    repeated = spark.createDataFrame([(1, "a b", "x"), (1, "a b", "x"), (None, "c", None), (2, None, "x")], "doc_id long, text string, source string")
+    assert {(r["doc_id"], r["text"]) for r in mixed_documents(repeated).collect()} <= {(1, "a b"), (None, "c"), (2, None)}
+    assert mixed_documents(repeated.where("source = 'x'")).count() == 3
     assert mixed_documents(odd_texts).columns == odd_texts.columns and mixed(no_texts).count() == 0
 
 
