@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keyfold.functions.payload import decode_payloads
 from keyfold.schemas import DELIVERY_FIELDS
-from keyfold.sources.landing import unique_records
+from keyfold.sources.landing import RECORD_ID
 
 
 def decode_bookings(landing: DataFrame, *, unique: bool = True) -> DataFrame:
@@ -15,11 +15,11 @@ def decode_bookings(landing: DataFrame, *, unique: bool = True) -> DataFrame:
 
     Returns ``partition, offset, timestamp``, the five payload fields,
     ``corrupt`` and ``reason``.  With ``unique`` each landed record appears
-    once; only the envelope columns the decoder needs cross the shuffle.
+    once.  Payloads are decoded first, so only the fields that a job uses cross
+    the shuffle, never the raw payload.
     """
-    src = unique_records(landing, "timestamp", "value") if unique else landing
-    src = src.select("partition", "offset", "timestamp", "value")
-    return decode_payloads(src).select("partition", "offset", "timestamp", "d.*")
+    decoded = decode_payloads(landing.select(*RECORD_ID, "timestamp", "value")).select(*RECORD_ID, "timestamp", "d.*")
+    return (decoded.dropDuplicates(RECORD_ID) if unique else decoded).drop("topic")
 
 
 def good(decoded: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from keyfold.functions.text import utf8_text
 from keyfold.operators.prefix import prefix_max
+from keyfold.session import stored
 
 HOUR_US = 3_600_000_000
 
@@ -78,7 +79,8 @@ def validity_intervals(changes: DataFrame, *, bucket_width_us: int = HOUR_US) ->
     A change is in force from its timestamp while it is the highest-offset
     change at or before the instant; it ends when another change becomes the
     winner (null when none does).  Changes that never win give no row, and a
-    winning delete gives no row but closes the interval before it.
+    winning delete gives no row but closes the interval before it.  The winners
+    are written to the shared folder, since finding successors reads them twice.
     """
     ch = (
         changes.where(F.col("delivery_id").isNotNull())
@@ -88,7 +90,7 @@ def validity_intervals(changes: DataFrame, *, bucket_width_us: int = HOUR_US) ->
         .withColumn("_rank", F.struct("offset", "partition"))
     )
     ranked = prefix_max(ch, ["delivery_id"], "_t", "_rank", "_best", bucket_width=bucket_width_us, peers=True)
-    winners = ranked.where(F.col("_best") == F.col("_rank")).drop("_best")
+    winners = stored(ranked.where(F.col("_best") == F.col("_rank")).drop("_best", "_rank"), "winning_changes")
     # The next winner's timestamp: a running maximum of -t over strictly later rows.
     rev = winners.withColumn("_rt", -F.col("_t")).withColumn("_neg", F.col("_rt"))
     nxt = prefix_max(rev, ["delivery_id"], "_rt", "_neg", "_next", bucket_width=bucket_width_us, peers=False)

@@ -6,6 +6,7 @@ Every job takes the folder holding the landings (``<root>/<name>.parquet``).
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,26 +34,31 @@ def decode_json(spark: SparkSession, root: str) -> DataFrame:
     return decode_bookings(bookings(spark, root)).drop("reason")
 
 
-def split_bookings(spark: SparkSession, root: str, out_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
+def split_bookings(spark: SparkSession, root: str, out_dir: str | None = None, fields: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Write decoded deliveries and the quarantine of bad records; read both back.
 
-    The landing is decoded in one pass and written once, partitioned by
-    outcome; the two sides together hold every record exactly once.
+    The landing is decoded in one pass and written once, partitioned by outcome.
+    Deliveries carry only the payload ``fields`` asked for and may hold a record
+    landed twice, which the as-of join drops; the quarantine holds each record once.
     """
     out_dir = out_dir or run_dir(spark, "split_bookings")
-    src = unique_records(bookings(spark, root), "timestamp", "value")
-    both = decode_payloads(src.select("partition", "offset", "timestamp", "value")).select(
-        "partition", "offset", "timestamp", "d.*", utf8_text("value").alias("raw_value")
-    )
-    both = both.withColumn("raw_value", F.when(F.col("corrupt"), F.col("raw_value"))).withColumn(
-        "outcome", F.when(F.col("corrupt"), "bad").otherwise("good")
+    decoded = decode_payloads(bookings(spark, root).select("partition", "offset", "timestamp", "value"))
+    bad = F.col("d.corrupt")
+    both = decoded.select(
+        "partition",
+        "offset",
+        "timestamp",
+        *(F.col(f"d.{f}").alias(f) for f in fields),
+        "d.reason",
+        F.when(bad, utf8_text("value")).alias("raw_value"),
+        F.when(bad, "bad").otherwise("good").alias("outcome"),
     )
     path = os.path.join(out_dir, "bookings_decoded")
     both.write.mode("overwrite").partitionBy("outcome").parquet(path)
-    table = spark.read.parquet(path)
-    deliveries = good(table.where(F.col("outcome") == "good")).drop("raw_value", "outcome")
-    bad = table.where(F.col("outcome") == "bad").select("partition", "offset", "timestamp", "raw_value", "reason")
-    return deliveries, bad
+    table = spark.read.schema(both.schema).parquet(path)
+    deliveries = table.where(F.col("outcome") == "good").select("partition", "offset", "timestamp", *fields)
+    quarantined = table.where(F.col("outcome") == "bad").select("partition", "offset", "timestamp", "raw_value", "reason")
+    return deliveries, quarantined.dropDuplicates(["partition", "offset"])
 
 
 def decode_json_quarantine(spark: SparkSession, root: str) -> DataFrame:

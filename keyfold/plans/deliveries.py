@@ -20,11 +20,11 @@ from keyfold.functions.payload import encode_delivery
 from keyfold.functions.text import utf8_bytes
 from keyfold.functions.wire import be8_to_long, long_to_be8, long_to_be8_hex
 from keyfold.operators.counts import count_by, running_counts
-from keyfold.operators.records import decode_bookings, delivery_struct, enrich_field as enrich, good
+from keyfold.operators.records import decode_bookings, delivery_struct, good
 from keyfold.operators.tables import changelog, instant, join_as_of, join_snapshot as snapshot_join, latest_by_key, lookup_as_of
 from keyfold.plans.bookings import bookings, split_bookings
 from keyfold.plans.reference import DEFAULT_AT, item_refs
-from keyfold.session import run_dir
+from keyfold.session import run_dir, stored
 from keyfold.sources.topics import publish, read_compacted
 
 
@@ -38,9 +38,14 @@ def ref_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def matched(spark: SparkSession, root: str, dels: DataFrame | None = None) -> DataFrame:
-    """Deliveries with the item their id held at their timestamp (inner)."""
+    """Place, time and id of deliveries with the item their id held at that time (inner).
+
+    The as-of join reads its deliveries in two branches, so they are decoded into
+    a narrow table first.
+    """
     d = dels if dels is not None else deliveries(spark, root)
-    return join_as_of(d, ref_changes(spark, root))
+    ids = stored(d.select("partition", "offset", "timestamp", "deliveryId"), "delivery_ids")
+    return join_as_of(ids, ref_changes(spark, root))
 
 
 def join_asof(spark: SparkSession, root: str) -> DataFrame:
@@ -57,16 +62,17 @@ def join_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 def enrich_field(spark: SparkSession, root: str) -> DataFrame:
     """Matched deliveries with ``item`` overwritten by the looked-up value."""
-    d = deliveries(spark, root).withColumnRenamed("item", "payload_item")
+    d = stored(deliveries(spark, root).drop("item"), "deliveries")
     looked = join_as_of(d, ref_changes(spark, root))
-    return enrich(looked, "item", "item").select(
+    return looked.select(
         "partition", "offset", "deliveryId", "truckId", "numberOfTires", "destination", "item"
     )
 
 
 def daily_tires_booked(spark: SparkSession, root: str) -> DataFrame:
     """Deliveries and tires per UTC day, destination and looked-up item, for planning a depot's stock."""
-    looked = join_as_of(deliveries(spark, root).withColumnRenamed("item", "payload_item"), ref_changes(spark, root))
+    booked = deliveries(spark, root).select("partition", "offset", "timestamp", "deliveryId", "destination", "numberOfTires")
+    looked = join_as_of(stored(booked, "deliveries"), ref_changes(spark, root))
     day = F.date_from_unix_date(F.floor(F.unix_micros("timestamp") / 86_400_000_000).cast("int")).alias("day")
     tires = F.coalesce(F.sum(F.col("numberOfTires").cast("long")), F.lit(0)).alias("tires")
     return looked.groupBy(day, "destination", "item").agg(F.count("*").alias("deliveries"), tires)
@@ -94,7 +100,7 @@ def enriched_deliveries(spark: SparkSession, root: str, out_dir: str | None = No
 
 def unmatched_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """Good deliveries the lookup dropped, with the reason."""
-    d = deliveries(spark, root).select("partition", "offset", "timestamp", "deliveryId")
+    d = stored(deliveries(spark, root).select("partition", "offset", "timestamp", "deliveryId"), "delivery_ids")
     no_id = d.where(F.col("deliveryId").isNull()).dropDuplicates(["partition", "offset"]).withColumn("reason", F.lit("null_id"))
     looked = lookup_as_of(d, ref_changes(spark, root))
     missed = looked.where(F.col("ref").isNull() | F.col("ref.item").isNull()).select(
@@ -124,22 +130,27 @@ def deliveries_per_item(spark: SparkSession, root: str, out_dir: str | None = No
     returned rows are that topic read back and decoded.
     """
     out_dir = out_dir or run_dir(spark, "deliveries_per_item")
-    dels, _bad = split_bookings(spark, root, out_dir)
-    counts = count_items(matched(spark, root, dels))
+    dels, _bad = split_bookings(spark, root, out_dir, ["deliveryId"])
+    counts = count_items(join_as_of(dels, ref_changes(spark, root)))
     topic_dir = os.path.join(out_dir, "delivery_booked_by_item_topic")
     publish(count_records(counts), topic_dir, 0)
     return decode_count_records(read_compacted(spark, topic_dir))
 
 
 def deliveries_per_item_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Deliveries per item against the reference table's final snapshot."""
-    return count_items(join_snapshot(spark, root))
+    """Deliveries per item against the reference table's final snapshot.
+
+    Deliveries are counted per id before the join, so a hot id joins as one row.
+    """
+    per_id = count_by(good(decode_bookings(bookings(spark, root))), "deliveryId", "deliveryId")
+    joined = snapshot_join(per_id, latest_by_key(ref_changes(spark, root)))
+    return joined.groupBy("item").agg(F.sum("count").alias("count"))
 
 
 def item_count_drift(spark: SparkSession, root: str) -> DataFrame:
     """Counts per item as of each delivery and by the final table, and how far late changes move them."""
     as_of = count_items(matched(spark, root)).withColumnRenamed("count", "as_of")
-    final = count_items(join_snapshot(spark, root)).withColumnRenamed("count", "final")
+    final = deliveries_per_item_snapshot(spark, root).withColumnRenamed("count", "final")
     both = as_of.join(final, "item", "full").select("item", *(F.coalesce(c, F.lit(0)).alias(f"count_{c}") for c in ("as_of", "final")))
     return both.withColumn("drift", F.col("count_final") - F.col("count_as_of"))
 
@@ -297,19 +308,21 @@ def stored_counts(spark: SparkSession, store_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(store_dir, "item_counts", last))
 
 
-def feed_days(bookings_landing: DataFrame, ref_landing: DataFrame) -> list[dt.date]:
-    """UTC calendar days present in either feed (a handful of rows to the driver)."""
-    def utc_day(df: DataFrame) -> DataFrame:
-        return df.select(F.date_from_unix_date(F.floor(F.unix_micros("timestamp") / 86_400_000_000).cast("int")).alias("d"))
+def by_day(landing: DataFrame, name: str) -> DataFrame:
+    """The landing written once, partitioned by its UTC ``day``: a day's run then reads only its own files.
 
-    days = (
-        utc_day(bookings_landing)
-        .unionByName(utc_day(ref_landing))
-        .distinct()
-        .orderBy("d")
-        .collect()
-    )
-    return [r.d for r in days]
+    Rows are dealt by range, which cuts a large day into several files and keeps small ones together.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_micros("timestamp") / 86_400_000_000).cast("int"))
+    dated = landing.withColumn("day", day).repartitionByRange("day", "partition", "offset")
+    path = run_dir(landing.sparkSession, name)
+    dated.write.partitionBy("day").parquet(path)
+    return landing.sparkSession.read.schema(dated.schema).parquet(path)
+
+
+def feed_days(*dated: DataFrame) -> list[dt.date]:
+    """The days present in any of the feeds of :func:`by_day`, in order."""
+    return sorted({r.day for feed in dated for r in feed.select("day").distinct().collect()})
 
 
 def deliveries_per_item_incremental(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
@@ -318,13 +331,14 @@ def deliveries_per_item_incremental(spark: SparkSession, root: str, store_dir: s
     The last day is run a second time to show a re-run changes nothing.
     """
     store_dir = store_dir or run_dir(spark, "deliveries_per_item_incremental")
-    b, r = bookings(spark, root), item_refs(spark, root)
+    b, r = by_day(bookings(spark, root), "bookings_by_day"), by_day(item_refs(spark, root), "item_refs_by_day")
     days = feed_days(b, r)
+    run = lambda day, *done: run_increment(spark, b.where(F.col("day") == day), r.where(F.col("day") == day), store_dir, day, *done)
     done = _ledger_days(spark, os.path.join(store_dir, "ledger"))
     for day in days:
-        run_increment(spark, b, r, store_dir, day, done)
+        run(day, done)
     if days:
-        run_increment(spark, b, r, store_dir, days[-1])
+        run(days[-1])
     return stored_counts(spark, store_dir)
 
 
@@ -369,7 +383,8 @@ def deliveries_per_item_migrated(spark: SparkSession, root: str, out_dir: str |
     stores = spark.read.parquet(stores_path)
     ref_seed = stores.where(F.col("store") == ITEM_REF_STORE).select(F.col("key").alias("delivery_id"), "item")
     count_seed = stores.where(F.col("store") == ITEM_COUNT_STORE).select(F.col("key").alias("item"), "count")
-    counts = seeded_item_counts(deliveries(spark, root), ref_changes(spark, root), ref_seed, count_seed)
+    dels = stored(deliveries(spark, root).select("partition", "offset", "timestamp", "deliveryId"), "delivery_ids")
+    counts = seeded_item_counts(dels, ref_changes(spark, root), ref_seed, count_seed)
     topic_dir = os.path.join(out_dir, "delivery_booked_by_item_topic")
     publish(count_records(counts), topic_dir, 0)
     return decode_count_records(read_compacted(spark, topic_dir))

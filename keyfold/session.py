@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -54,6 +54,17 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return path
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder below the shared one and read it back.
+
+    The table survives lost executors, cuts the lineage and gives the planner
+    true sizes.  Whoever reads it in several branches does the work below it once.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED_CONF = "keyfold.package.shipped"
 
 

@@ -28,3 +28,18 @@ def test_click_totals_reads_only_needed_columns(spark, small):
     df.count()
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "timestampType" not in text
+
+
+@pytest.mark.parametrize("job", [deliveries.join_asof, deliveries.count_changelog])
+def test_payloads_are_decoded_once(spark, small, job):
+    """The join works on a written table of ids, so its plan holds no JSON parse at all."""
+    assert "from_json" in plan(bookings.decode_json(spark, small))
+    assert "from_json" not in plan(job(spark, small))
+
+
+def test_daily_runs_read_only_their_day(spark, small):
+    dated = deliveries.by_day(bookings.bookings(spark, small), "test_days")
+    day = deliveries.feed_days(dated)[3]
+    found = dated.where(dated["day"] == day)
+    assert 0 < len(found.inputFiles()) and "PartitionFilters: [isnotnull(day" in plan(found)
+    assert dated.count() == bookings.bookings(spark, small).count()
