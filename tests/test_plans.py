@@ -43,3 +43,14 @@ def test_daily_runs_read_only_their_day(spark, small):
     found = dated.where(dated["day"] == day)
     assert 0 < len(found.inputFiles()) and "PartitionFilters: [isnotnull(day" in plan(found)
     assert dated.count() == bookings.bookings(spark, small).count()
+
+
+def test_daily_runs_add_up_to_one_run(spark, small, tmp_path):
+    booked = deliveries.by_day(bookings.bookings(spark, small), "test_days")
+    changes = deliveries.by_day(reference.item_refs(spark, small), "test_days")
+    days = deliveries.feed_days(booked, changes)[:2]
+    for day in days:
+        assert deliveries.run_increment(spark, booked.where(booked["day"] == day), changes.where(changes["day"] == day), str(tmp_path), day)
+    found = {r["item"]: r["count"] for r in deliveries.stored_counts(spark, str(tmp_path)).collect()}
+    whole = deliveries.matched(spark, small, deliveries.deliveries(spark, small).where(deliveries.F.to_date("timestamp") <= days[-1]))
+    assert found == {r["item"]: r["count"] for r in deliveries.count_items(whole).collect()}
