@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.llm.arrays import Block, Words, blocks, span_hashes, window_hashes, words
-from keyfold.llm.tables import bitmap, in_bitmap, stored
-from keyfold.session import ship_package
+from keyfold.llm.tables import bitmap, in_bitmap
+from keyfold.session import ship_package, stored
 
 #: Words that are units when they follow a number.
 UNITS = """

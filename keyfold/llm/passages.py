@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyfold.llm.arrays import SPACES, Block, Words, blocks, span_hashes, window_hashes, words
-from keyfold.llm.tables import bitmap, in_bitmap, stored
-from keyfold.session import ship_package
+from keyfold.llm.tables import bitmap, in_bitmap
+from keyfold.session import ship_package, stored
 
 _INSIDE = ~np.isin(np.arange(256), list(SPACES))
 

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.llm.arrays import texts
-from keyfold.llm.tables import components, stored
-from keyfold.session import ship_package
+from keyfold.llm.tables import components
+from keyfold.session import ship_package, stored
 
 SEED = 42
 

@@ -1,4 +1,4 @@
-"""Intermediate tables in the shared folder, hash bitmaps and connected components."""
+"""Hash bitmaps and connected components."""
 
 from __future__ import annotations
 
@@ -6,18 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.session import run_dir
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder below the shared one and read it back.
-
-    The table survives lost executors, cuts the lineage and gives the planner
-    true sizes.
-    """
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from keyfold.session import stored
 
 
 def bitmap(keys: DataFrame, key: str, bits: int = 27) -> np.ndarray:

@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.llm.arrays import texts
-from keyfold.llm.tables import stored
-from keyfold.session import ship_package
+from keyfold.session import ship_package, stored
 
 #: Neutral names of groups of people; each line lists terms that can stand for one another.
 IDENTITY_TERMS = """
