@@ -1,175 +1,140 @@
-"""Passages that documents share, found with a sparse suffix array.
+"""Passages that documents share, found by the runs of words that occur in several of them.
 
-A suffix is kept only where it starts at a minimiser: the start of the run of
-words with the smallest hash among its neighbours.  Two texts that share a
-passage of the wanted length also choose the same minimiser in it.  Kept
-suffixes are sorted, each is compared with its neighbours from other documents,
-and a match is extended word by word to the right and to the left.
+A shared passage is made of runs of exactly the wanted length that another
+document has too, so finding every such run finds every passage whole.  Each run
+has a key, the smallest hash among its shorter runs; equal runs have equal keys.
+Runs whose key occurs only once can't be shared and are left out early, which
+spares most of the text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyfold.llm.arrays import SPACES, Block, Words, blocks, span_hashes, window_hashes, words
+from keyfold.llm.arrays import SPACES, Block, blocks, span_hashes, window_hashes, words
 from keyfold.llm.tables import bitmap, in_bitmap
 from keyfold.session import ship_package, stored
 
 _INSIDE = ~np.isin(np.arange(256), list(SPACES))
 
+#: Sorted runs that are compared at once.
+_CHUNK = 1 << 18
 
-class Suffix(NamedTuple):
-    """A kept suffix; ``left`` has the words before it, nearest first, and ``right`` those from it on."""
 
-    key: int
-    right: str
-    left: str
-    id: int
-    at: int
+def _lowest(values: np.ndarray, reach: int) -> np.ndarray:
+    """The smallest of ``reach`` values from each on."""
+    n, width = len(values) - reach + 1, 1
+    while 2 * width <= reach:
+        values, width = np.minimum(values[:-width], values[width:]), 2 * width
+    return np.minimum(values[:n], values[reach - width :][:n])
 
 
-def minimisers(block: Block, run: int, reach: int) -> tuple[Words, np.ndarray, np.ndarray]:
-    """Words of the block, and the positions and keys of its minimisers.
-
-    A position is one if the hash of the ``run`` words from it on is the smallest
-    of ``reach`` positions in a row; texts of under ``run + reach - 1`` words have none.
-    """
+def runs(block: Block, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text, first word in it, key and hash of every ``size`` words in a row."""
     found = words(block, _INSIDE[block.data])
-    hashes, _ = window_hashes(span_hashes(block.data, found.starts, found.ends), found.first, run)
-    if len(hashes) < reach:
-        return found, np.zeros(0, np.int64), hashes[:0]
-    start = np.arange(len(hashes) - reach + 1)
-    lowest = start + np.lib.stride_tricks.sliding_window_view(hashes, reach).argmin(1)
-    whole = start + reach - 1 + run <= np.repeat(found.first[1:], np.diff(found.first))[: len(start)]
-    at = np.unique(lowest[whole])
-    return found, at, hashes[at]
-
-
-def _same(a: str, b: str) -> int:
-    """Number of equal words at the beginning."""
-    if a == b:
-        return len(a.split())
-    same = 0
-    for x, y in zip(a.split(), b.split()):
-        if x != y:
-            break
-        same += 1
-    return same
-
-
-def _matches(suffixes: Iterator[Suffix], min_words: int) -> Iterator[tuple[int, int, int, int]]:
-    """(id, first word, word after the last, other id) for sorted suffixes that share enough with a neighbour."""
-    run: list[Suffix] = []  # the latest suffixes, all of one document and one key
-    other: Suffix | None = None  # the one before them, of another document
-    for new in suffixes:
-        if run and run[0].key != new.key:
-            run, other = [], None
-        if run and run[0].id != new.id:
-            pairs, run, other = [(old, new) for old in run], [], run[-1]
-        else:
-            pairs = [(other, new)] if other else []
-        run.append(new)
-        for a, b in pairs:
-            left, right = _same(a.left, b.left), _same(a.right, b.right)
-            if left + right >= min_words:
-                yield a.id, a.at - left, a.at + right, b.id
-                yield b.id, b.at - left, b.at + right, a.id
+    if len(found.starts) < size:
+        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) * 2
+    hashes = span_hashes(block.data, found.starts, found.ends)
+    short = max(1, size // 3)
+    parts, _ = window_hashes(hashes, found.first, short)
+    whole, fits = window_hashes(hashes, found.first, size)
+    at = np.flatnonzero(fits)
+    text = np.searchsorted(found.first, at, "right") - 1
+    return text, at - found.first[text], _lowest(parts[: len(parts) - short + 1], size - short + 1)[at], whole[at]
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """The columns of the batches, in chunks of about ``_CHUNK`` rows."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= _CHUNK:
+            yield [c.to_numpy() for c in pa.Table.from_batches(held).columns]
+            held = []
+    if sum(map(len, held)):
+        yield [c.to_numpy() for c in pa.Table.from_batches(held).columns]
+
+
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs that several documents have, each with the smallest other id.
+
+    The rows are sorted by key, hash and id.  Equal runs at either end of a chunk may
+    go on in the next one: they are returned with key and hash too, and for them the
+    other id is that of this chunk, if there is one.
+    """
+    for key, hash_, id_, at in _chunks(batches):
+        new = np.r_[True, (key[1:] != key[:-1]) | (hash_[1:] != hash_[:-1])]
+        group = np.cumsum(new) - 1
+        first = id_[new][group]
+        later = np.flatnonzero(id_ != first)
+        several, where = np.unique(group[later], return_index=True)
+        second, shared = np.zeros(group[-1] + 1, np.int64), np.zeros(group[-1] + 1, bool)
+        second[several], shared[several] = id_[later[where]], True
+        open_ = (group == 0) | (group == group[-1])
+        keep = shared[group] | open_
+        other, closed = np.where(id_ != first, first, second[group])[keep], ~open_[keep]
+        columns = [pa.array(id_[keep]), pa.array(at[keep]), pa.array(other, mask=~shared[group][keep]), pa.array(key[keep], mask=closed), pa.array(hash_[keep], mask=closed)]
+        yield pa.RecordBatch.from_arrays(columns, ["id", "at", "other", "key", "hash"])
 
 
 def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50) -> DataFrame:
     """``id``, ``start_word``, ``end_word``, ``n_words`` and ``other_id`` of every passage found in another document too.
 
-    Words are separated by ASCII spaces and compared exactly.  Passages of at
-    least ``min_words`` words are found however many documents share them;
-    overlapping ones are joined, and ``other_id`` is the smallest id of the
-    documents they were matched with.  A passage ends where it stops being equal to
-    its neighbours in the sorted order; a further document may share a few words more.  Null, empty and short texts share nothing,
-    a passage that only its own document repeats is left out, and rows with one
-    id count as one document.
-
-    A first pass counts the minimisers' keys.  Only suffixes whose key occurs
-    again are then written with the words around them, and sorted by range: one
-    passage in a third of all documents spreads over many tasks.
+    Words are separated by ASCII spaces.  Every ``min_words`` words in a row that
+    another document has too belong to a passage, however many documents share
+    them; overlapping ones are joined, and ``other_id`` is the smallest id of the
+    other documents that have any of them.  Equal words are told by two 64-bit
+    hashes.  Null, empty and short texts share nothing, a passage that only its own
+    document repeats is left out, and rows with one id count as one document.
+
+    Runs are sorted by range, with id and place as the last columns: one passage
+    in a third of all documents spreads over many tasks.
     """
     ship_package(docs.sparkSession)
-    run = max(1, min_words // 3)
-    reach = min_words - run + 1
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).where("id is not null")
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column(0)):
-                yield pa.RecordBatch.from_arrays([pa.array(minimisers(block, run, reach)[2].view(np.int64))], ["key"])
+                text, _, key, _ = runs(block, min_words)
+                new = np.ones(len(key), bool)
+                new[1:] = (key[1:] != key[:-1]) | (text[1:] != text[:-1])
+                yield pa.RecordBatch.from_arrays([pa.array(key[new].view(np.int64))], ["key"])
 
     repeated = texts.select("text").mapInArrow(keys, "key long").groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     wanted = texts.sparkSession.sparkContext.broadcast(bitmap(repeated, "key"))
 
-    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_pylist()
+            ids = batch.column(0).to_numpy()
             for block in blocks(batch.column(1)):
-                found, at, key = minimisers(block, run, reach)
+                text, at, key, hash_ = runs(block, min_words)
                 hit = in_bitmap(wanted.value, key)
-                at, key, data = at[hit], key[hit], block.data.tobytes()
-                text = np.searchsorted(found.first, at, "right") - 1
-                low, high = np.maximum(found.first[text], at - reach), np.minimum(found.first[text + 1], at + run + reach)
-                around = [data[a:b].split() for a, b in zip(found.starts[low], found.ends[high - 1])]
-                split = (at - low).tolist()
-                left = [b" ".join(reversed(w[:n])) for w, n in zip(around, split)]
-                right = [b" ".join(w[n:]) for w, n in zip(around, split)]
-                columns = [pa.array(key.view(np.int64)), pa.array(right, pa.binary()).cast(pa.string()), pa.array(left, pa.binary()).cast(pa.string())]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array([ids[block.first + t] for t in text], pa.int64()), pa.array(at - found.first[text])], list(Suffix._fields))
-
-    suffix_schema = "key long, right string, left string, id long, at long"
-    kept = texts.mapInArrow(suffixes, suffix_schema)
-    ordered = kept.repartitionByRange("key", "right").sortWithinPartitions("key", "right")
-    match_schema = pa.schema([("id", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("other", pa.int64())])
-    edge_schema = pa.schema([("key", pa.int64()), ("right", pa.string()), ("left", pa.string()), ("edge_id", pa.int64()), ("at", pa.int64())])
-    names = [*match_schema.names, *edge_schema.names]
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        edges: list[Suffix] = []
-
-        def read() -> Iterator[Suffix]:
-            row = None
-            for batch in batches:
-                for row in map(Suffix._make, zip(*(c.to_pylist() for c in batch.columns))):
-                    if not edges:
-                        edges.append(row)
-                    yield row
-            if row:
-                edges.append(row)
-
-        def table(matches: list[tuple], edges: list[Suffix]) -> pa.RecordBatch:
-            rows = [m + (None,) * 5 for m in matches] + [(None,) * 4 + tuple(e) for e in edges]
-            return pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in rows], pa.schema([*match_schema, *edge_schema]))
-
-        matches = []
-        for match in _matches(read(), min_words):
-            matches.append(match)
-            if len(matches) == 10_000:
-                yield table(matches, [])
-                matches = []
-        yield table(matches, edges)
-
-    result_schema = "id long, start long, end long, other long, key long, right string, left string, edge_id long, at long"
-    matched = stored(ordered.mapInArrow(compare, result_schema), "matches")
-    # The first and last suffix of each task have neighbours in other tasks: two rows a task.
-    edges = matched.where("key is not null").select("key", "right", "left", F.col("edge_id").alias("id"), "at")
-    rest = edges.coalesce(1).sortWithinPartitions("key", "right").mapInArrow(compare, result_schema)
-    spans = matched.unionByName(rest).where("start is not null").groupBy("id", "start", "end").agg(F.min("other").alias("other"))
-
-    earlier = Window.partitionBy("id").orderBy("start", "end")
-    new = F.coalesce(F.col("start") > F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
-    joined = spans.withColumn("new", new.cast("int")).withColumn("passage", F.sum("new").over(earlier))
-    found = joined.groupBy("id", "passage").agg(F.min("start").alias("start_word"), F.max("end").alias("end_word"), F.min("other").alias("other_id"))
-    return found.select("id", "start_word", "end_word", F.expr("end_word - start_word").alias("n_words"), "other_id")
+                columns = [key[hit].view(np.int64), hash_[hit].view(np.int64), ids[block.first + text[hit]], at[hit]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "hash", "id", "at"])
+
+    order = ["key", "hash", "id", "at"]
+    found = stored(texts.mapInArrow(candidates, "key long, hash long, id long, at long"), "runs")
+    ordered = found.repartitionByRange(*order).sortWithinPartitions(*order)
+    compared = stored(ordered.mapInArrow(_compared, "id long, at long, other long, key long, hash long"), "matches")
+
+    # The two smallest ids of every run that may go on in another chunk, from the two smallest in each chunk.
+    ends = compared.where("key is not null").groupBy("key", "hash", F.least("id", "other").alias("low")).agg(F.min(F.greatest("id", "other")).alias("next"))
+    lowest = ends.select("key", "hash", F.explode(F.array("low", "next")).alias("low")).groupBy("key", "hash").agg(F.array_sort(F.collect_set("low")).alias("ids"))
+    lowest = lowest.select("key", "hash", F.expr("ids[0]").alias("first"), F.expr("get(ids, 1)").alias("second"))
+    other = F.expr("case when key is null then other when id = first then second else first end").alias("other")
+    shared = compared.join(F.broadcast(lowest), ["key", "hash"], "left").select("id", "at", other).where("other is not null")
+
+    earlier = Window.partitionBy("id").orderBy("at")
+    new = F.coalesce(F.col("at") - F.lag("at").over(earlier) > min_words, F.lit(True))
+    joined = shared.withColumn("new", new.cast("int")).withColumn("passage", F.sum("new").over(earlier))
+    passages = joined.groupBy("id", "passage").agg(F.min("at").alias("start_word"), (F.max("at") + min_words).alias("end_word"), F.min("other").alias("other_id"))
+    return passages.select("id", "start_word", "end_word", F.expr("end_word - start_word").alias("n_words"), "other_id")
 
 
 def repeated_passages(spark, sf_dir: str) -> DataFrame:

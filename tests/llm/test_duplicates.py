@@ -49,3 +49,16 @@ def test_shared_passages_are_found_and_short_ones_are_not(spark):
     docs = [(i, f"{text(30 + i)} {passage if i % 2 else short} {text(25)}") for i in range(20)]
     found = {(r["id"], r["start_word"], r["end_word"]) for r in shared_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
     assert found == {(i, 30 + i, 90 + i) for i in range(1, 20, 2)}
+
+
+def test_passages_are_found_beside_documents_with_only_their_tail(spark):
+    rng = random.Random(4)
+    text = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    docs, wanted = [], set()
+    for i in range(0, 200, 10):
+        head, tail = text(25), text(30)
+        docs += [(i + k, f"{text(40 + k)} {head} {tail} {text(40)}") for k in range(2)]
+        docs += [(i + k, f"{text(40)} {tail} {text(40)}") for k in range(2, 8)]
+        wanted |= {(i, 40, 95, i + 1), (i + 1, 41, 96, i)}
+    found = shared_passages(spark.createDataFrame(docs, "doc_id long, text string")).select("id", "start_word", "end_word", "other_id")
+    assert {tuple(r) for r in found.collect()} == wanted
