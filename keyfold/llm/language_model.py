@@ -1,9 +1,10 @@
 """Likelihood of texts under a hidden Markov model of their words.
 
 The model's states emit symbols: the most frequent words, and classes of all
-other words by their ending.  Within its class a word has its share of the
-corpus.  So the model that tasks need has a fixed size, while the vocabulary
-stays a distributed table that grows with the corpus.
+other words by their ending.  Within its class a word has a share of its own in
+every state.  So the model that tasks need has a fixed size, while the words'
+expected counts by state are a distributed table that grows with the corpus and
+is joined to the texts.
 """
 
 from __future__ import annotations
@@ -20,11 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.llm.arrays import texts
-from keyfold.llm.markov import Chain, drawn, estimated, expected, forward, steps
+from keyfold.llm.markov import Chain, drawn, estimated, expected, forward, posterior, steps, summed
 from keyfold.session import ship_package, stored
 
-#: Words with a symbol of their own, classes of the others, and words whose counts every task knows.
-OWN, CLASSES, KNOWN = 16_000, 512, 200_000
+#: Words with a symbol of their own (the end is one), and classes of the others.
+OWN, CLASSES = 16_000, 512
 
 #: Documents (of under 10,000 tokens) on which the chain is warmed up before it sees the corpus.
 WARM_UP = 2000
@@ -36,12 +37,10 @@ _BLOCK = 1 << 20
 
 
 class Lexicon(NamedTuple):
-    """The most frequent words by rank, with the symbol and the log10 shares of each, and the symbols' shares."""
+    """The most frequent words, whose rank is their symbol, with the log10 share of each, and the symbols' shares."""
 
     words: list[bytes]
-    symbol: np.ndarray
     base: np.ndarray
-    within: np.ndarray
     share: np.ndarray
 
 
@@ -77,30 +76,32 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 def lexicon(counts: DataFrame, tokens: int, words: int) -> tuple[Lexicon, DataFrame]:
     """The frequent words, and for each class the tokens and words without a symbol of their own, plus one."""
-    top = counts.where("word <> ''").orderBy(F.desc("n"), "word").limit(KNOWN).collect()
+    top = counts.where("word <> ''").orderBy(F.desc("n"), "word").limit(OWN - 1).collect()
     end = counts.where("word = ''").agg(F.sum("n")).first()[0] or 0
     names = [END, *(r["word"].encode() for r in top)]
     n = np.array([end, *(r["n"] for r in top)], np.int64)
-    symbol = np.array([i if i < OWN else _class(w) for i, w in enumerate(names)], np.int16)
 
     size = np.ones(CLASSES, np.int64)
     for r in counts.where("word <> ''").groupBy("class").agg(F.sum(F.col("n") + 1).alias("size")).collect():
         size[r["class"] - OWN] += r["size"]
-    np.subtract.at(size, [_class(w) - OWN for w in names[1:OWN]], n[1:OWN] + 1)
+    np.subtract.at(size, [_class(w) - OWN for w in names[1:]], n[1:] + 1)
     classes = counts.sparkSession.createDataFrame([(OWN + i, int(x)) for i, x in enumerate(size)], "class int, size long")
 
     share = np.ones(OWN + CLASSES)
-    share[: min(OWN, len(n))] += n[:OWN]
+    share[: len(n)] += n
     share[OWN:] += size
-    within = np.where(symbol < OWN, 0.0, np.log10((n + 1) / size[np.maximum(symbol - OWN, 0)]))
-    return Lexicon(names, symbol, np.log10((n + 1) / (tokens + words + 1)), within, share / share.sum()), classes
+    return Lexicon(names, np.log10((n + 1) / (tokens + words + 1)), share / share.sum()), classes
 
 
 def encoded(docs: DataFrame, known: Lexicon) -> DataFrame:
-    """Rows of ``id``, ``held_out`` and ``text`` as symbols, with what the frequent words add to the scores and the rare words."""
+    """Rows of ``id``, ``held_out`` and ``text`` as symbols, with what the frequent words add to the base score.
+
+    ``others`` has the different words without a symbol of their own, and ``slots``
+    the place in it of each such token.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(known)
-    rare = pa.list_(pa.struct([("word", pa.string()), ("n", pa.int64())]))
-    names = ["id", "held_out", "symbols", "n_known", "base", "within", "rare"]
+    pairs = pa.list_(pa.struct([("word", pa.string()), ("n", pa.int64())]))
+    names = ["id", "held_out", "symbols", "n_known", "base", "others", "slots"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lex = shared.value
@@ -112,25 +113,36 @@ def encoded(docs: DataFrame, known: Lexicon) -> DataFrame:
                 for text in texts(rows.column(2)):
                     found = text.lower().split()
                     found.append(END)
-                    ranks = np.fromiter(map(rank.get, found, repeat(-1)), np.int64, len(found))
-                    unknown = np.flatnonzero(ranks < 0)
+                    symbols = np.fromiter(map(rank.get, found, repeat(-1)), np.int16, len(found))
+                    ranks, unknown = symbols[symbols >= 0], np.flatnonzero(symbols < 0)
                     others = [found[i] for i in unknown.tolist()]
-                    symbols = lex.symbol[ranks]
                     symbols[unknown] = [_class(w) for w in others]
-                    ranks = ranks[ranks >= 0]
+                    counts = Counter(others)
+                    place = dict(zip(counts, range(len(counts))))
                     # The end is known unless there are no training texts at all.
                     seen = len(ranks) - (lex.base[0] == lex.base.min() and len(lex.words) == 1)
-                    out.append((symbols, seen, lex.base[ranks].sum(), lex.within[ranks].sum(), [{"word": w.decode(), "n": n} for w, n in Counter(others).items()]))
-                symbols, n_known, base, within, others = zip(*out)
+                    out.append((symbols, seen, lex.base[ranks].sum(), [{"word": w.decode(), "n": n} for w, n in counts.items()], [place[w] for w in others]))
+                symbols, n_known, base, others, slots = zip(*out)
                 offsets = np.r_[0, np.cumsum([len(s) for s in symbols])]
                 flat = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(symbols)))
-                columns = [rows.column(0), rows.column(1), flat, pa.array(n_known, pa.int64()), pa.array(base), pa.array(within), pa.array(others, rare)]
+                columns = [rows.column(0), rows.column(1), flat, pa.array(n_known, pa.int64()), pa.array(base), pa.array(others, pairs), pa.array(slots, pa.list_(pa.int32()))]
                 yield pa.RecordBatch.from_arrays(columns, names)
 
-    schema = "id long, held_out boolean, symbols array<smallint>, n_known long, base double, within double, rare array<struct<word: string, n: long>>"
+    schema = "id long, held_out boolean, symbols array<smallint>, n_known long, base double, others array<struct<word: string, n: long>>, slots array<int>"
     return docs.mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id())
 
 
+def _places(symbols: pa.ListArray, slots: pa.ListArray, first: np.ndarray) -> np.ndarray:
+    """For each token of a batch the place of its word among the batch's other words, -1 if it has its own symbol.
+
+    ``first`` is the place of each row's first other word.
+    """
+    values = symbols.values.to_numpy()
+    out = np.full(len(values), -1)
+    out[values >= OWN] = np.repeat(first, np.diff(slots.offsets.to_numpy())) + slots.values.to_numpy()
+    return out
+
+
 def _sequences(column: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Symbols, starts, lengths and rows of a batch's sequences, the longest together, in blocks of about a million symbols."""
     symbols, offsets = column.values.to_numpy(), column.offsets.to_numpy().astype(np.int64)
@@ -142,36 +154,57 @@ def _sequences(column: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray, n
             yield symbols, offsets[part], lengths[part], part
 
 
-def trained(sequences: DataFrame, share: np.ndarray, states: int, rounds: int, seed: int) -> Chain:
+def trained(sequences: DataFrame, share: np.ndarray, states: int, rounds: int, seed: int) -> tuple[Chain, DataFrame]:
     """Fit a chain to ``symbols``: a warm-up on a sample, then ``rounds`` of Baum-Welch over all rows.
 
     In a round every task adds up the expected counts of its rows and Spark sums
-    them by symbol; what reaches the driver has the size of the model.
+    them by symbol; what reaches the driver has the size of the model.  The last
+    round also counts every other word by state: the table returned, of ``word``
+    and ``by_state``, stays distributed.
     """
     chain = drawn(share, states, seed)
+    names = [f"state_{s}" for s in range(states)]
+    schema = ", ".join(["item long", "word string", *(f"{s} float" for s in names)])
+    counts = sequences.sparkSession.createDataFrame([], schema)
     sample = sequences.where(F.size("symbols") < 10_000).orderBy(F.xxhash64("row"), "row").limit(WARM_UP).select("symbols").toArrow()["symbols"].combine_chunks()
-    if not len(sample):
-        return chain
-    values, offsets = sample.flatten().to_numpy(), np.r_[0, np.cumsum(sample.value_lengths().to_numpy())]
-    for _ in range(25):
-        chain = estimated(expected(chain, values, offsets[:-1], np.diff(offsets)), share)
+    if len(sample):
+        values, offsets = sample.flatten().to_numpy(), np.r_[0, np.cumsum(sample.value_lengths().to_numpy())]
+        for _ in range(25):
+            chain = estimated(expected(chain, values, offsets[:-1], np.diff(offsets)), share)
 
-    names = [f"state_{s}" for s in range(states)]
-    for _ in range(rounds):
+    for left in reversed(range(rounds if len(sample) else 0)):
         shared = sequences.sparkSession.sparkContext.broadcast(chain)
 
-        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+        def table(items: pa.Array, words: pa.Array, sums: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([items, words, *(pa.array(c.astype(np.float32)) for c in sums.T)], ["item", "word", *names])
+
+        def run(batches: Iterator[pa.RecordBatch], shared=shared, last=left == 0) -> Iterator[pa.RecordBatch]:
             total = 0
             for batch in batches:
+                if last:
+                    others = batch.column(1)
+                    distinct = others.values.dictionary_encode()
+                    codes, by_word = distinct.indices.to_numpy(), np.zeros((len(distinct.dictionary), states))
+                    places = _places(batch.column(0), batch.column(2), others.offsets.to_numpy()[:-1])
                 for symbols, starts, lengths, _ in _sequences(batch.column(0)):
-                    total = total + expected(shared.value, symbols, starts, lengths)
+                    laid, probability, changes = posterior(shared.value, symbols, starts, lengths)
+                    total = total + np.vstack([summed(laid.symbols, probability, len(share)), changes])
+                    if last:
+                        place = places[laid.position]
+                        by_word += summed(codes[place[place >= 0]], probability[place >= 0], len(by_word))
+                if last:
+                    yield table(pa.nulls(len(by_word), pa.int64()), distinct.dictionary, by_word)
             if not np.isscalar(total):
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), *(pa.array(np.ascontiguousarray(c)) for c in total.T)], ["item", *names])
+                yield table(pa.array(np.arange(len(total))), pa.nulls(len(total), pa.string()), total)
 
-        counts = sequences.select("symbols").mapInArrow(run, ", ".join(["item long", *(f"{s} double" for s in names)]))
-        summed = counts.groupBy("item").agg(*(F.sum(s).alias(s) for s in names)).toArrow().sort_by("item")
-        chain = estimated(np.stack([summed[s].to_numpy() for s in names], 1), share)
-    return chain
+        columns = ["symbols", F.col("others.word").alias("words"), "slots"] if left == 0 else ["symbols"]
+        counts = sequences.select(*columns).mapInArrow(run, schema)
+        if left == 0:
+            counts = stored(counts, "expected")
+        sums = counts.where("item is not null").groupBy("item").agg(*(F.sum(s).alias(s) for s in names)).toArrow().sort_by("item")
+        chain = estimated(np.stack([sums[s].to_numpy() for s in names], 1), share)
+    by_word = counts.where("word is not null").groupBy("word").agg(*(F.sum(s).alias(s) for s in names))
+    return chain, by_word.select("word", F.array(*names).cast("array<float>").alias("by_state"))
 
 
 def scored(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text", *, states: int = 8, rounds: int = 3, seed: int = 42) -> DataFrame:
@@ -191,33 +224,49 @@ def scored(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col:
     tokens, words = (x or 0 for x in counts.agg(F.sum("n"), F.count(F.when(F.col("n") > 0, 1))).first())
     known, classes = lexicon(counts, tokens, words)
     table = stored(encoded(rows, known), "symbols")
-    shared = docs.sparkSession.sparkContext.broadcast(trained(table.where("not held_out").select("row", "symbols"), known.share, states, rounds, seed))
+    chain, by_word = trained(table.where("not held_out").select("row", "symbols", "others", "slots"), known.share, states, rounds, seed)
+    shared = docs.sparkSession.sparkContext.broadcast(chain)
+
+    # A word's share of its class in a state, over its share in all states.  Like the
+    # latter it has one added to the counts, so the shares of a class add up to one.
+    vocabulary = stored(counts.join(by_word, "word").select("word", "class", F.col("n").alias("c"), "by_state"), "vocabulary")
+    in_class = vocabulary.groupBy("class").agg(F.array(*(F.sum(F.col("by_state")[s]) for s in range(states))).alias("all"), F.sum("c").alias("tokens"))
+    factor = F.expr("transform(by_state, (x, s) -> cast((cast(x as double) * tokens / greatest(all[s], 1e-300D) + 1) / (c + 1) as float))")
+    vocabulary = vocabulary.join(F.broadcast(in_class), "class").select("word", "c", factor.alias("factors"))
+
+    others = table.select("row", F.posexplode("others").alias("slot", "r")).select("row", "slot", "r.word", "r.n")
+    found = others.join(vocabulary, "word", "left").withColumn("class", F.expr(_CLASS)).join(F.broadcast(classes), "class").withColumn("c", F.coalesce("c", F.lit(0)))
+    factors = F.coalesce("factors", F.array_repeat(F.lit(1.0).cast("float"), states)).alias("factors")
+    added = found.groupBy("row").agg(
+        F.sum(F.when(F.col("c") > 0, F.col("n")).otherwise(0)).alias("other_known"),
+        F.sum(F.col("n") * F.log10((F.col("c") + 1) / F.lit(tokens + words + 1))).alias("other_base"),
+        F.sum(F.col("n") * F.log10((F.col("c") + 1) / F.col("size"))).alias("within"),
+        F.sort_array(F.collect_list(F.struct("slot", factors))).alias("found"),
+    )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            logs = np.zeros(len(batch))
-            for symbols, starts, lengths, part in _sequences(batch.column(1)):
-                logs[part] = forward(shared.value, steps(symbols, starts, lengths))[2]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(logs / np.log(10))], ["row", "chain"])
-
-    chains = table.select("row", "symbols").mapInArrow(run, "row long, chain double")
-    rare = table.select("row", F.explode("rare").alias("r")).select("row", "r.word", "r.n").withColumn("class", F.expr(_CLASS))
-    found = rare.join(counts.select("word", F.col("n").alias("c")), "word", "left").join(F.broadcast(classes), "class").withColumn("c", F.coalesce("c", F.lit(0)))
-    added = found.groupBy("row").agg(
-        F.sum(F.when(F.col("c") > 0, F.col("n")).otherwise(0)).alias("rare_known"),
-        F.sum(F.col("n") * F.log10((F.col("c") + 1) / F.lit(tokens + words + 1))).alias("rare_base"),
-        F.sum(F.col("n") * F.log10((F.col("c") + 1) / F.col("size"))).alias("rare_within"),
-    )
-    sizes = table.select("row", "id", "held_out", F.size("symbols").cast("long").alias("n_tokens"), "n_known", "base", "within")
-    return sizes.join(chains, "row").join(added, "row", "left").select(
+            logs, by_slot = np.zeros(len(batch)), batch.column(2)
+            each = np.vstack([by_slot.values.to_numpy().reshape(-1, states), np.ones((1, states), np.float32)])
+            places = _places(batch.column(0), batch.column(1), by_slot.offsets.to_numpy()[:-1] // states)
+            for symbols, starts, lengths, part in _sequences(batch.column(0)):
+                laid = steps(symbols, starts, lengths)
+                logs[part] = forward(shared.value, laid, factors=each[places[laid.position]])[2]
+            yield pa.RecordBatch.from_arrays([*batch.columns[3:-1], pa.array(logs / np.log(10) + batch.column(len(batch.columns) - 1).to_numpy())], [*batch.schema.names[3:-1], "score"])
+
+    rows = table.join(added, "row", "left").select(
+        "symbols",
+        "slots",
+        F.coalesce(F.flatten("found.factors"), F.array().cast("array<float>")).alias("factors"),
         "id",
         "held_out",
-        "n_tokens",
-        (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+        F.size("symbols").cast("long").alias("n_tokens"),
+        (F.col("n_known") + F.coalesce("other_known", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"),
-        (F.col("chain") + F.col("within") + F.coalesce("rare_within", F.lit(0.0))).alias("score"),
+        (F.col("base") + F.coalesce("other_base", F.lit(0.0))).alias("base_score"),
+        F.coalesce("within", F.lit(0.0)).alias("within"),
     )
+    return rows.mapInArrow(run, "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def text_likelihood(spark, sf_dir: str) -> DataFrame:

@@ -34,9 +34,14 @@ def steps(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Steps
     return Steps(order, symbols[position], position, at)
 
 
-def forward(chain: Chain, laid: Steps, first: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Scaled state probabilities and scales of every row, and the log likelihood of every sequence (as given)."""
+def forward(chain: Chain, laid: Steps, first: np.ndarray | None = None, factors: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Scaled state probabilities and scales of every row, and the log likelihood of every sequence (as given).
+
+    ``factors`` has for every row what its symbol's probability in each state is multiplied by.
+    """
     seen = np.ascontiguousarray(chain.emit.T)[laid.symbols]
+    if factors is not None:
+        seen *= factors
     scales = np.empty(len(seen))
     logs = np.zeros(len(laid.order))
     state = chain.start if first is None else first
@@ -53,8 +58,8 @@ def forward(chain: Chain, laid: Steps, first: np.ndarray | None = None) -> tuple
     return seen, scales, out
 
 
-def expected(chain: Chain, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, segment: int = 256) -> np.ndarray:
-    """Baum-Welch counts: a row for each symbol, then one for each state left, then one of first states.
+def posterior(chain: Chain, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, segment: int = 256) -> tuple[Steps, np.ndarray, np.ndarray]:
+    """The sequences by step, the probability of each state in every row, and the counts of each state left and of first states.
 
     Long sequences are cut into segments, which begin in the chain's long-run mix
     of states, so that all of them advance together.
@@ -84,12 +89,18 @@ def expected(chain: Chain, symbols: np.ndarray, starts: np.ndarray, lengths: np.
             back = np.ones((b - a, states))
         later = seen[laid.symbols[a:b]] * back / scales[a:b, None]
         now *= back
-    out = np.empty((chain.emit.shape[1] + states + 1, states))
-    for s in range(states):
-        out[: chain.emit.shape[1], s] = np.bincount(laid.symbols, probability[:, s], chain.emit.shape[1])
-    out[-states - 1 : -1] = moves * chain.move
-    out[-1] = probability[: laid.at[1]][(number == 0)[laid.order]].sum(0)
-    return out
+    return laid, probability, np.vstack([moves * chain.move, probability[: laid.at[1]][(number == 0)[laid.order]].sum(0)])
+
+
+def summed(keys: np.ndarray, probability: np.ndarray, n: int) -> np.ndarray:
+    """The probabilities of all rows with each of the keys 0 to ``n - 1``."""
+    return np.stack([np.bincount(keys, p, n) for p in probability.T], 1)
+
+
+def expected(chain: Chain, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Baum-Welch counts: a row for each symbol, then one for each state left, then one of first states."""
+    laid, probability, changes = posterior(chain, symbols, starts, lengths)
+    return np.vstack([summed(laid.symbols, probability, chain.emit.shape[1]), changes])
 
 
 def estimated(counts: np.ndarray, share: np.ndarray) -> Chain:

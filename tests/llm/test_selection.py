@@ -77,3 +77,14 @@ def test_odd_texts_are_scored(spark, odd_texts, no_texts):
     assert len(found) == 8 and found[1]["score"] == found[2]["score"] == found[3]["score"] and found[1]["n_tokens"] == 1
     assert found[8]["n_known"] == 1 and found[8]["score"] < 0
     assert scored(no_texts, F.lit(False)).count() == 0
+
+
+def test_rare_words_have_states_of_their_own(spark):
+    # Texts made up for the test: two subjects, each with rare words of one ending, beside 16,000 frequent words.
+    common = " ".join(f"common{i}" for i in range(16_000))
+    subject = lambda s, i: " ".join(f"{s}{(i + k) % 20} {s}rare{(i + k) % 100}xyz" for k in range(40))
+    docs = [(i, common) for i in range(60)] + [(100 + i, subject("ab"[i % 2], i // 2)) for i in range(100)]
+    docs += [(500, " ".join(f"a{k} arare{k}xyz" for k in range(20))), (501, " ".join(f"a{k} brare{k}xyz" for k in range(20)))]
+    found = {r["id"]: r for r in scored(spark.createDataFrame(docs, "doc_id long, text string"), F.col("doc_id") >= 500).collect()}
+    assert math.isclose(found[500]["base_score"], found[501]["base_score"])
+    assert found[500]["score"] > found[501]["score"] + 1
