@@ -12,7 +12,7 @@ from keyfold.sources.landing import read_landing_stream
 from keyfold.sources.topics import read_compacted, read_topic
 from keyfold.streaming import jobs, state
 from keyfold.streaming.naming import NamedQuery, NamingError
-from conftest import envelope_rows
+from landing_rows import envelope_rows
 from test_tables import timeline_landings
 
 STORES = {"lookup_store": "ITEM_REF_STORE", "count_store": "ITEM_COUNT_STORE"}

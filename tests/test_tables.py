@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from conftest import envelope_rows
+from landing_rows import envelope_rows
 from keyfold.operators.counts import count_by, running_counts
 from keyfold.operators.prefix import prefix_max
 from keyfold.operators.records import decode_bookings, good
