@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyfold.llm.arrays import Block, blocks, mix, span_hashes, words
+from keyfold.llm.tables import bitmap, in_bitmap
 from keyfold.session import ship_package, stored
 
 #: Characters that end a piece of text; phrases do not reach across them.  Spaces and tabs separate words.
@@ -21,6 +22,9 @@ PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 #: Hash cells whose sizes decide how suffixes are dealt to tasks.
 CELLS = 1 << 16
 
+#: Bytes of text taken at once.
+BLOCK = 1 << 21
+
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BREAK = np.isin(np.arange(256), list(PIECE_ENDS))
@@ -30,25 +34,33 @@ _INSIDE = ~(_BREAK | np.isin(np.arange(256), list(b" \t")))
 class Suffixes(NamedTuple):
     """The suffixes of a block of texts: one for each word, ``symbols`` being the numbers of its first words.
 
-    Numbers point into ``words``; -1 stands for the end of the piece.  ``text`` is
-    the place of the suffix's text in the block and ``cell`` the hash cell of
-    its two leading words.
+    Numbers point into ``words``; -1 stands for the end of the piece or a word that
+    is too rare for any phrase.  ``text`` is the place of the suffix's text in the
+    block and ``cell`` the hash cell of its two leading words; ``keys`` are hashes of ``words``.
     """
 
     words: pa.Array
+    keys: np.ndarray
     symbols: np.ndarray
     text: np.ndarray
     cell: np.ndarray
 
 
-def suffixes(block: Block, depth: int) -> Suffixes:
+def suffixes(block: Block, depth: int, common: np.ndarray | None = None) -> Suffixes:
+    """The suffixes of a block, without words that are not in the bitmap ``common`` if there is one."""
     inside = _INSIDE[block.data]
     found = words(block, inside)
     place = np.r_[0, np.cumsum(inside)]
     offsets = np.r_[place[found.starts], place[-1]].astype(np.int32)
     letters = _LOWER[block.data[inside]]
     coded = pa.BinaryArray.from_buffers(pa.binary(), len(found.starts), [None, pa.py_buffer(offsets), pa.py_buffer(letters)]).dictionary_encode()
+    spans = coded.dictionary.buffers()
+    ends = np.frombuffer(spans[1], np.int32)[: len(coded.dictionary) + 1].astype(np.int64)
+    data = np.frombuffer(spans[2], np.uint8) if spans[2] is not None else np.zeros(0, np.uint8)
+    keys = span_hashes(data, ends[:-1], ends[1:])
     numbers = coded.indices.to_numpy()
+    if common is not None:
+        numbers = np.where(in_bitmap(common, keys), np.arange(len(keys)), -1)[numbers]
 
     n = len(numbers)
     breaks = np.r_[0, np.cumsum(_BREAK[block.data])]
@@ -59,17 +71,14 @@ def suffixes(block: Block, depth: int) -> Suffixes:
     symbols = np.full((depth, n + depth), -1, np.int32)
     symbols[0, :n] = numbers
     for d in range(1, depth):
-        symbols[d, :n] = np.where(joined, symbols[d - 1, 1 : n + 1], -1)
+        symbols[d, :n] = np.where(joined & (symbols[d - 1, :n] >= 0), symbols[d - 1, 1 : n + 1], -1)
 
-    spans = coded.dictionary.buffers()
-    ends = np.frombuffer(spans[1], np.int32)[: len(coded.dictionary) + 1].astype(np.int64)
-    data = np.frombuffer(spans[2], np.uint8) if spans[2] is not None else np.zeros(0, np.uint8)
-    hashes = np.r_[span_hashes(data, ends[:-1], ends[1:]), np.uint64(0)]
+    hashes = np.r_[keys, np.uint64(0)]
     pair = hashes[symbols[0, :n]] * np.uint64(3)
     if depth > 1:
         pair = pair + hashes[symbols[1, :n]]
     text = np.repeat(np.arange(len(found.first) - 1), np.diff(found.first))
-    return Suffixes(coded.dictionary.cast(pa.string()), symbols[:, :n], text, (mix(pair) % np.uint64(CELLS)).astype(np.int64))
+    return Suffixes(coded.dictionary.cast(pa.string()), keys, symbols[:, :n], text, (mix(pair) % np.uint64(CELLS)).astype(np.int64))
 
 
 def frequent(symbols: np.ndarray, least: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -83,14 +92,14 @@ def frequent(symbols: np.ndarray, least: int) -> Iterator[tuple[int, np.ndarray,
     of the prefixes found, one of their suffixes and their counts.
     """
     depths = len(symbols)
-    pointers = np.arange(symbols.shape[1])
+    pointers = np.arange(symbols.shape[1], dtype=np.int32)
     sizes, depth = np.array([len(pointers)]), np.array([0])
     while len(pointers) and len(sizes):
         starts = np.cumsum(sizes) - sizes
         pivot = symbols[depth, pointers[starts + sizes // 2]]
         part = np.repeat(np.arange(len(sizes)), sizes)
         symbol = symbols[depth[part], pointers]
-        side = np.sign(symbol - pivot[part]) + 1
+        side = np.sign(symbol - pivot[part]).astype(np.int8) + np.int8(1)
         split = np.bincount(part * 3 + side, minlength=3 * len(sizes)).reshape(-1, 3)
 
         equal = (split[:, 1] >= least) & (pivot >= 0)
@@ -106,36 +115,38 @@ def frequent(symbols: np.ndarray, least: int) -> Iterator[tuple[int, np.ndarray,
 
 
 def word_counts(texts: DataFrame, depth: int) -> DataFrame:
-    """``n`` of every ``lang`` and ``word``, and of every hash ``cell`` of leading words (with null ``lang`` and ``word``)."""
+    """``n`` of every ``lang`` and ``word`` with its ``key``, and of every hash ``cell`` of leading words (where the others are null)."""
+    names = ["lang", "word", "key", "cell", "n"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(CELLS, np.int64)
         counts: Counter = Counter()
 
         def table() -> pa.RecordBatch:
-            langs, names = zip(*counts) if counts else ((), ())
-            columns = [pa.array(langs, pa.string()), pa.array(names, pa.string()), pa.nulls(len(langs), pa.int32()), pa.array(counts.values(), pa.int64())]
-            return pa.RecordBatch.from_arrays(columns, ["lang", "word", "cell", "n"])
+            langs, found, keys = zip(*counts) if counts else ((), (), ())
+            columns = [pa.array(langs, pa.string()), pa.array(found, pa.string()), pa.array(keys, pa.int64()), pa.nulls(len(langs), pa.int32())]
+            return pa.RecordBatch.from_arrays([*columns, pa.array(counts.values(), pa.int64())], names)
 
         for batch in batches:
             langs = batch.column(0).dictionary_encode()
-            for block in blocks(batch.column(1), 1 << 22):
+            for block in blocks(batch.column(1), BLOCK):
                 found = suffixes(block, depth)
                 cells += np.bincount(found.cell, minlength=CELLS)
                 lang = langs.indices.to_numpy()[block.first :][found.text]
-                names = found.words.to_pylist()
+                known = list(zip(found.words.to_pylist(), found.keys.view(np.int64).tolist()))
                 for number, name in enumerate(langs.dictionary.to_pylist()):
-                    n = np.bincount(found.symbols[0][lang == number], minlength=len(names))
+                    n = np.bincount(found.symbols[0][lang == number], minlength=len(known))
                     seen = np.flatnonzero(n)
-                    counts.update({(name, names[i]): c for i, c in zip(seen.tolist(), n[seen].tolist())})
-                if len(counts) > 1 << 19:
+                    counts.update({(name, *known[i]): c for i, c in zip(seen.tolist(), n[seen].tolist())})
+                if len(counts) > 1 << 18:
                     yield table()
                     counts.clear()
         yield table()
         used = np.flatnonzero(cells)
-        yield pa.RecordBatch.from_arrays([pa.nulls(len(used), pa.string())] * 2 + [pa.array(used, pa.int32()), pa.array(cells[used])], ["lang", "word", "cell", "n"])
+        empty = [pa.nulls(len(used), kind) for kind in (pa.string(), pa.string(), pa.int64())]
+        yield pa.RecordBatch.from_arrays([*empty, pa.array(used, pa.int32()), pa.array(cells[used])], names)
 
-    return texts.mapInArrow(run, "lang string, word string, cell int, n long").groupBy("lang", "word", "cell").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(run, "lang string, word string, key long, cell int, n long").groupBy(*names[:-1]).agg(F.sum("n").alias("n"))
 
 
 class Routes(NamedTuple):
@@ -155,19 +166,23 @@ def routes(sizes: np.ndarray, most: int) -> Routes:
     return Routes(first, np.maximum(parts, 1))
 
 
-def phrase_counts(texts: DataFrame, dealt: Routes, depth: int, least: int) -> DataFrame:
-    """``n`` of every ``lang`` and ``phrase`` of 2 to ``depth`` words found ``least`` times or more."""
-    shared = texts.sparkSession.sparkContext.broadcast(dealt)
+def phrase_counts(texts: DataFrame, dealt: Routes, common: np.ndarray, depth: int, least: int) -> DataFrame:
+    """``n`` of every ``lang`` and ``phrase`` of 2 to ``depth`` words found ``least`` times or more.
+
+    ``common`` is a bitmap of the words that occur so often themselves.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast((dealt, common))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        dealt, common = shared.value
         for batch in batches:
             langs = batch.column(0).dictionary_encode()
-            for block in blocks(batch.column(1), 1 << 22):
-                found = suffixes(block, depth)
+            for block in blocks(batch.column(1), BLOCK):
+                found = suffixes(block, depth, common)
                 joined = np.flatnonzero(found.symbols[1] >= 0)  # a last word begins no phrase
                 cell = found.cell[joined]
-                parts = shared.value.parts[cell]
-                route = shared.value.first[cell] + np.arange(len(cell)) % parts
+                parts = dealt.parts[cell]
+                route = dealt.first[cell] + np.arange(len(cell)) % parts
                 order = np.argsort(route, kind="stable")
                 lang = langs.indices.to_numpy()[block.first :][found.text[joined]]
                 edges = np.r_[0, np.flatnonzero(np.diff(route[order])) + 1, len(order)]
@@ -190,14 +205,14 @@ def phrase_counts(texts: DataFrame, dealt: Routes, depth: int, least: int) -> Da
             """Distinct strings of all rows, their numbers, and where each row's strings begin."""
             column = table[name].combine_chunks()
             coded = column.flatten().dictionary_encode()
-            return coded.dictionary, np.r_[coded.indices.to_numpy(), -1], np.r_[0, np.cumsum(column.value_lengths().to_numpy())]
+            return coded.dictionary, np.r_[coded.indices.to_numpy(), np.int32(-1)], np.r_[0, np.cumsum(column.value_lengths().to_numpy())]
 
         (langs, lang_of, lang_at), (names, name_of, name_at) = merged("langs"), merged("words")
         parts = []
         for i, data in enumerate(table["symbols"].to_pylist()):
             symbols = np.frombuffer(data, "<i4").reshape(depth + 1, -1)
             parts.append(np.vstack([lang_of[symbols[:1] + lang_at[i]], name_of[np.where(symbols[1:] < 0, -1, symbols[1:] + name_at[i])]]))
-        symbols = np.hstack(parts)
+        symbols = np.hstack(parts, dtype=np.int32)
         # The other parts of a split cell may hold more of the same phrase, so nothing is abandoned there.
         found = [x for x in frequent(symbols, 1 if table["split"][0].as_py() else least)]
         depths, pointers, n = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, int),) * 3
@@ -223,7 +238,7 @@ def collocations(
     least: int = 10,
     inside: int = 50,
     top: int = 2000,
-    route_words: int = 1 << 20,
+    route_words: int = 1 << 19,
 ) -> DataFrame:
     """The ``top`` phrases of each language whose words belong together.
 
@@ -240,7 +255,8 @@ def collocations(
     add nothing.
 
     Suffixes go to tasks by their two leading words, about ``route_words`` to each; a pair
-    that is more frequent is dealt to several, whose counts are added up.
+    that is more frequent is dealt to several, whose counts are added up.  Words found
+    fewer than ``least`` times are in no phrase and end a suffix.
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).cast("string").alias("text"))
@@ -249,7 +265,8 @@ def collocations(
     for row in counted.where("cell is not null").select("cell", "n").collect():
         sizes[row["cell"]] = row["n"]
     single = counted.where("cell is null")
-    phrases = stored(phrase_counts(texts, routes(sizes, route_words), max_words, least), "phrases")
+    common = bitmap(single.where(F.col("n") >= least), "key")
+    phrases = stored(phrase_counts(texts, routes(sizes, route_words), common, max_words, least), "phrases")
 
     # Both parts of every cut look their counts up in one join.
     parts = F.expr(
