@@ -186,19 +186,22 @@ def phrase_counts(texts: DataFrame, dealt: Routes, common: np.ndarray, depth: in
                 order = np.argsort(route, kind="stable")
                 lang = langs.indices.to_numpy()[block.first :][found.text[joined]]
                 edges = np.r_[0, np.flatnonzero(np.diff(route[order])) + 1, len(order)]
-                rows: tuple[list, ...] = ([], [], [], [], [])
+                rows: tuple[list, ...] = ([], [], [], [], [], [])
                 for a, b in zip(edges[:-1], edges[1:]) if len(order) else ():
                     members = order[a:b]
                     used, local = np.unique(found.symbols[:, joined[members]], return_inverse=True)
                     # The end of a piece keeps number -1.
                     ended = int(used[0] < 0)
-                    symbols = np.vstack([lang[members], local.reshape(depth, -1) - ended]).astype("<i4")
-                    for column, value in zip(rows, (int(route[members[0]]), bool(parts[members[0]] > 1), langs.dictionary, found.words.take(pa.array(used[ended:])), symbols.tobytes())):
+                    symbols = np.vstack([lang[members], local.reshape(depth, -1) - ended])
+                    width = 2 if symbols.max() < 1 << 15 else 4
+                    names = found.words.take(pa.array(used[ended:]))
+                    row = int(route[members[0]]), bool(parts[members[0]] > 1), langs.dictionary, names, width, symbols.astype(f"<i{width}").tobytes()
+                    for column, value in zip(rows, row):
                         column.append(value)
                 lists = lambda arrays: pa.ListArray.from_arrays(np.r_[0, np.cumsum([len(x) for x in arrays])].astype(np.int32), pa.concat_arrays(arrays))
                 if rows[0]:
-                    columns = [pa.array(rows[0], pa.int64()), pa.array(rows[1]), lists(rows[2]), lists(rows[3]), pa.array(rows[4], pa.binary())]
-                    yield pa.RecordBatch.from_arrays(columns, ["route", "split", "langs", "words", "symbols"])
+                    columns = [pa.array(rows[0], pa.int64()), pa.array(rows[1]), lists(rows[2]), lists(rows[3]), pa.array(rows[4], pa.int32()), pa.array(rows[5], pa.binary())]
+                    yield pa.RecordBatch.from_arrays(columns, ["route", "split", "langs", "words", "width", "symbols"])
 
     def sort(table: pa.Table) -> pa.Table:
         def merged(name: str) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -209,8 +212,8 @@ def phrase_counts(texts: DataFrame, dealt: Routes, common: np.ndarray, depth: in
 
         (langs, lang_of, lang_at), (names, name_of, name_at) = merged("langs"), merged("words")
         parts = []
-        for i, data in enumerate(table["symbols"].to_pylist()):
-            symbols = np.frombuffer(data, "<i4").reshape(depth + 1, -1)
+        for i, (width, data) in enumerate(zip(table["width"].to_pylist(), table["symbols"].to_pylist())):
+            symbols = np.frombuffer(data, f"<i{width}").astype(np.int64).reshape(depth + 1, -1)
             parts.append(np.vstack([lang_of[symbols[:1] + lang_at[i]], name_of[np.where(symbols[1:] < 0, -1, symbols[1:] + name_at[i])]]))
         symbols = np.hstack(parts, dtype=np.int32)
         # The other parts of a split cell may hold more of the same phrase, so nothing is abandoned there.
@@ -224,7 +227,7 @@ def phrase_counts(texts: DataFrame, dealt: Routes, common: np.ndarray, depth: in
             results.append(pa.table([langs.take(pa.array(symbols[0, at])), phrase, pa.array(n[of_size], pa.int64())], ["lang", "phrase", "n"]))
         return pa.concat_tables(results)
 
-    rows = texts.mapInArrow(deal, "route long, split boolean, langs array<string>, words array<string>, symbols binary")
+    rows = texts.mapInArrow(deal, "route long, split boolean, langs array<string>, words array<string>, width int, symbols binary")
     counted = rows.groupBy("route").applyInArrow(sort, "lang string, phrase string, n long")
     return counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
