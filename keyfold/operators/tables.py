@@ -171,6 +171,31 @@ def join_as_of(events: DataFrame, changes: DataFrame, **kw) -> DataFrame:
     ).drop("ref")
 
 
+def next_item(events: DataFrame, intervals: DataFrame, *, key: str = "deliveryId", bucket_width_us: int = HOUR_US) -> DataFrame:
+    """Attach to every event the first item its key holds after the event's timestamp.
+
+    ``intervals`` are those of :func:`validity_intervals`.  Adds ``next`` =
+    struct(valid_from, item), null when the key gets no item any more.  Events
+    need ``key`` (not null) and ``timestamp``.
+
+    It is a search forward in time: with both sides in descending order of time, the
+    hot-key-safe running maximum of :func:`prefix_max` finds the latest of the
+    negated starts passed so far.
+    """
+    backwards = lambda ts: -F.unix_micros(ts)
+    starts = intervals.select(
+        F.col("delivery_id").alias("_k"),
+        backwards("valid_from").alias("_o"),
+        F.struct(backwards("valid_from").alias("o"), F.col("valid_from"), F.col("item")).alias("_start"),
+        F.lit(False).alias("_event"),
+    )
+    waiting = events.select(F.struct("*").alias("_row"), F.col(key).alias("_k"), backwards("timestamp").alias("_o"), F.lit(True).alias("_event"))
+    both = waiting.unionByName(starts, allowMissingColumns=True)
+    found = prefix_max(both, ["_k"], "_o", "_start", "_next", bucket_width=bucket_width_us, peers=False, targets=F.col("_event"))
+    after = F.when(F.col("_next").isNotNull(), F.struct("_next.valid_from", "_next.item")).alias("next")
+    return found.where("_event").select("_row.*", after)
+
+
 def join_snapshot(events: DataFrame, table: DataFrame, *, key: str = "deliveryId") -> DataFrame:
     """Inner equi-join of events to a table's final snapshot; time plays no part.
 

@@ -21,7 +21,7 @@ from keyfold.functions.text import utf8_bytes
 from keyfold.functions.wire import be8_to_long, long_to_be8, long_to_be8_hex
 from keyfold.operators.counts import count_by, running_counts
 from keyfold.operators.records import decode_bookings, delivery_struct, good
-from keyfold.operators.tables import changelog, instant, join_as_of, join_snapshot as snapshot_join, latest_by_key, lookup_as_of
+from keyfold.operators.tables import changelog, instant, join_as_of, join_snapshot as snapshot_join, latest_by_key, lookup_as_of, next_item, validity_intervals
 from keyfold.plans.bookings import bookings, split_bookings
 from keyfold.plans.reference import DEFAULT_AT, item_refs
 from keyfold.session import run_dir, stored
@@ -109,6 +109,18 @@ def unmatched_deliveries(spark: SparkSession, root: str) -> DataFrame:
     return missed.unionByName(no_id)
 
 
+def late_item_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Deliveries dropped for want of an item, with the first item their id held afterwards and the wait for it.
+
+    They were booked before their reference entry arrived; the report shows what
+    a re-run would win back, and how late the reference feed is.
+    """
+    missed = stored(unmatched_deliveries(spark, root).where(F.col("reason") != "null_id").drop("reason"), "missed_deliveries")
+    found = next_item(missed, validity_intervals(ref_changes(spark, root)))
+    wait = F.unix_micros("next.valid_from") - F.unix_micros("timestamp")
+    return found.select("partition", "offset", "timestamp", "deliveryId", "next.item", F.col("next.valid_from").alias("matched_at"), wait.alias("wait_us"))
+
+
 def count_items(matched_deliveries: DataFrame) -> DataFrame:
     return count_by(matched_deliveries, "item", "item")
 

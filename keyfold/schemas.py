@@ -15,6 +15,15 @@ ENVELOPE = T.StructType(
     ]
 )
 
+# A landing of corrected payloads: each names the record whose payload it replaces.
+FIX_ENVELOPE = T.StructType(
+    [
+        *ENVELOPE.fields,
+        T.StructField("source_partition", T.IntegerType()),
+        T.StructField("source_offset", T.LongType()),
+    ]
+)
+
 # The delivery booking payload: five nullable fields.
 DELIVERY_FIELDS = ["deliveryId", "truckId", "numberOfTires", "destination", "item"]
 
