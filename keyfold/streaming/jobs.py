@@ -10,20 +10,23 @@ run resumes from the checkpoint.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
 from keyfold.functions.payload import decode_payloads
 from keyfold.functions.text import utf8_bytes, utf8_text
 from keyfold.functions.wire import long_to_be8
 from keyfold.schemas import BOOKING_TOPIC, ITEM_REF_TOPIC
-from keyfold.session import ship_package
 from keyfold.sources.landing import RECORD_ID, text_records
+from keyfold.sources.topics import publish
 from keyfold.streaming.naming import NamedQuery, use_rocksdb_state
-from keyfold.streaming.processors import COUNT_SCHEMA, MATCH_SCHEMA, AsOfLookup, ItemCounter
+from keyfold.streaming.processors import BAD, CHANGE, COUNT_SCHEMA, DELIVERY, MATCH_SCHEMA, PARTIAL_SCHEMA, AsOfLookup, ItemCounter, LookupCounts
+from keyfold.streaming.seen import unseen
 from keyfold.streaming.sinks import keyed_sink
 
 
@@ -44,8 +47,8 @@ def scan_records_stream(spark: SparkSession, landing: DataFrame, table_dir: str,
     Copies are recognised by (topic, partition, offset) across micro-batches.
     """
     use_rocksdb_state(spark)
-    named.hold(UNIQUE)
-    recs = text_records(landing.dropDuplicates(RECORD_ID))
+    (seen_store,) = named.hold(UNIQUE)
+    recs = unseen(text_records(landing), seen_store)
     return _run(recs.writeStream.format("parquet").option("path", table_dir).outputMode("append"), named, spark)
 
 
@@ -101,67 +104,72 @@ def latest_by_key_stream(spark: SparkSession, landing: DataFrame, topic_dir: str
     return _run(table.writeStream.outputMode("update").foreachBatch(keyed_sink(topic_dir, records)), named, spark)
 
 
-def lookup_rows(landing: DataFrame, pre_filter: Callable[[DataFrame], DataFrame] | None = None, stop_on_bad: bool = False) -> DataFrame:
-    """Both topics as rows for :class:`AsOfLookup`, keyed by delivery id in ``_k``.
+#: Tasks that one busy delivery id is spread over, unless a job says otherwise.
+PARTS = 16
 
-    Bad booking payloads are left out, or fail the query if ``stop_on_bad``.
+
+class Spread(NamedTuple):
+    """Delivery ids with a large share of all deliveries, each dealt over ``parts`` sub-keys.
+
+    Every sub-key gets all reference changes of its id, so a delivery finds
+    its item in any of them.  The stores depend on the ids: a job that goes on with
+    others is refused, and has to be moved (see :func:`keyfold.streaming.state.seeds`).
+    """
+
+    ids: tuple[str, ...] = ()
+    parts: int = PARTS
+
+    def dealt(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their sub-key ``part``; changes of busy ids once for each."""
+        busy = F.col("_k").isin(*self.ids) if self.ids else F.lit(False)
+        part = F.pmod(F.xxhash64("partition", "offset"), F.lit(self.parts)).cast("int")
+        every = F.sequence(F.lit(0), F.lit(self.parts - 1))
+        one = F.when(busy | (F.col("kind") == BAD), part).otherwise(0)
+        return rows.withColumn("part", F.explode(F.when(busy & (F.col("kind") == CHANGE), every).otherwise(F.array(one))))
+
+    def seeded(self, refs: DataFrame) -> DataFrame:
+        """The entries of a lookup store for every sub-key."""
+        busy = F.col("delivery_id").isin(*self.ids) if self.ids else F.lit(False)
+        return refs.withColumn("part", F.explode(F.sequence(F.lit(0), F.when(busy, self.parts - 1).otherwise(0))))
+
+    def named(self, key: str) -> str:
+        return f"{key}, {self.parts} parts of {', '.join(sorted(self.ids))}" if self.ids else key
+
+
+def lookup_rows(
+    landing: DataFrame, pre_filter: Callable[[DataFrame], DataFrame] | None = None, stop_on_bad: bool = False, value: str | None = None
+) -> DataFrame:
+    """Both topics as rows of the lookup: reference changes, deliveries and bad payloads.
+
+    The delivery id is in ``_k``; deliveries without one are left out, and so are changes
+    without a key.  ``value`` names a payload field to hand on.  Each payload is decoded once.  With
+    ``stop_on_bad`` a bad one fails the query.
     """
     src = pre_filter(landing) if pre_filter is not None else landing
-    book = decode_payloads(src.where(F.col("topic") == BOOKING_TOPIC).select("timestamp", "partition", "offset", "value"))
-    good = ~F.col("d.corrupt")
+    place = [*RECORD_ID, "timestamp"]
+    book = decode_payloads(src.where(F.col("topic") == BOOKING_TOPIC).select(*place, "value"))
+    bad = F.col("d.corrupt")
     if stop_on_bad:
         where = F.format_string("bad booking payload at partition %d, offset %d: %s", "partition", "offset", "d.reason")
-        good = F.when(good, True).otherwise(F.raise_error(where).cast("boolean"))
-    book = book.where(good).where(F.col("d.deliveryId").isNotNull()).select(
+        bad = F.when(bad, F.raise_error(where).cast("boolean")).otherwise(False)
+    text = lambda column: F.lit(None).cast("string") if column is None else F.col(column).cast("string")
+    book = book.withColumn("kind", F.when(bad, BAD).otherwise(DELIVERY)).where((F.col("kind") == BAD) | F.col("d.deliveryId").isNotNull())
+    book = book.select(
+        *place,
         F.col("d.deliveryId").alias("_k"),
-        F.lit(1).alias("side"),
-        "timestamp",
-        "partition",
-        "offset",
-        F.lit(None).cast("string").alias("ref_item"),
-        F.col("d.truckId").alias("truckId"),
-        F.col("d.numberOfTires").alias("numberOfTires"),
-        F.col("d.destination").alias("destination"),
-    )
-    refs = src.where(F.col("topic") == ITEM_REF_TOPIC).select(
-        utf8_text("key").alias("_k"),
-        F.lit(0).alias("side"),
-        "timestamp",
-        "partition",
-        "offset",
-        utf8_text("value").alias("ref_item"),
-        F.lit(None).cast("string").alias("truckId"),
-        F.lit(None).cast("int").alias("numberOfTires"),
-        F.lit(None).cast("string").alias("destination"),
+        "kind",
+        text(value and f"d.{value}").alias("value"),
+        F.when(F.col("kind") == BAD, utf8_text("value")).alias("raw_value"),
+        F.col("d.reason").alias("reason"),
     )
-    return book.unionByName(refs.where(F.col("_k").isNotNull()))
+    refs = src.where((F.col("topic") == ITEM_REF_TOPIC) & F.col("key").isNotNull())
+    refs = refs.select(*place, utf8_text("key").alias("_k"), F.lit(CHANGE).alias("kind"), utf8_text("value").alias("value"), text(None).alias("raw_value"), text(None).alias("reason"))
+    return book.unionByName(refs)
 
 
-def matched_stream(
-    landing: DataFrame,
-    lookup_store: str,
-    pre_filter: Callable[[DataFrame], DataFrame] | None = None,
-    initial_refs: DataFrame | None = None,
-    stop_on_bad: bool = False,
-) -> DataFrame:
-    """Deliveries enriched with the item their id held at their time (append).
-
-    A record counts once, also when a later file holds it again.
-    ``initial_refs`` (delivery_id, offset, partition, item, deleted) seeds the
-    lookup store, for a job continuing under new names.
-    """
-    ship_package(landing.sparkSession)
-    rows = lookup_rows(landing.dropDuplicates(RECORD_ID), pre_filter, stop_on_bad)
-    kw = {}
-    if initial_refs is not None:
-        kw["initialState"] = initial_refs.groupBy("delivery_id")
-    return rows.groupBy("_k").transformWithStateInPandas(
-        statefulProcessor=AsOfLookup(lookup_store),
-        outputStructType=MATCH_SCHEMA,
-        outputMode="Append",
-        timeMode="None",
-        **kw,
-    )
+def _stateful(rows: DataFrame, keys: list[str], processor: StatefulProcessor, schema: str, initial: DataFrame | None = None, initial_keys: list[str] | None = None) -> DataFrame:
+    seeds = {} if initial is None else {"initialState": initial.groupBy(*(initial_keys or keys))}
+    return rows.groupBy(*keys).transformWithState(processor, outputStructType=schema, outputMode="Append", timeMode="None", **seeds)
 
 
 def deliveries_per_item_stream(
@@ -173,72 +181,75 @@ def deliveries_per_item_stream(
     lookup_store: str | None = None,
     count_store: str | None = None,
     count_key: str = "item",
+    busy_ids: Sequence[str] = (),
     quarantine_dir: str | None = None,
     stop_on_bad: bool = False,
     pre_filter: Callable[[DataFrame], DataFrame] | None = None,
+    initial_seen: DataFrame | None = None,
     initial_refs: DataFrame | None = None,
     initial_counts: DataFrame | None = None,
     after_write: Callable[[int], None] | None = None,
 ) -> StreamingQuery:
     """The whole job as a stream: look up, count per item, publish changed counts.
 
-    ``landing`` carries both topics.  Both stores have the given names; each
+    ``landing`` carries both topics.  A record counts once, also when a later file holds
+    it again.  Both stores have the given names; each
     micro-batch publishes the new count of every item whose count changed,
     with the UTF-8 item as key and the count as 8-byte big-endian value.
-    ``count_key`` names another column of the matched deliveries to count by.
+    ``count_key`` names a payload field to count matched deliveries by instead of the item.
+    ``busy_ids`` are delivery ids to spread over many tasks (see :class:`Spread`).
 
     Bad booking payloads are set aside in ``quarantine_dir`` (``topic_dir`` with
-    ``_quarantine`` added if not given) by a query of their own, which keeps its
-    own place in the landing.  With ``stop_on_bad`` the first one fails the job
-    before its micro-batch is published; a later run without it resumes there.
+    ``_quarantine`` added if not given), by the same micro-batch as the counts.  With
+    ``stop_on_bad`` the first one fails the job before its micro-batch is published; a
+    later run without it resumes there.
+
+    The ``initial_`` tables (see :func:`keyfold.streaming.state.seeds`) hold the state of a
+    job that this one continues under new names.
     """
     use_rocksdb_state(spark)
-    _, lookup_store, count_store = named.hold(UNIQUE, ("lookup", lookup_store, "deliveryId"), ("count", count_store, count_key))
-    matched = matched_stream(landing, lookup_store, pre_filter, initial_refs, stop_on_bad)
-    kw = {}
-    if initial_counts is not None:
-        kw["initialState"] = initial_counts.groupBy("item")
-    counts = matched.select(F.col(count_key).cast("string").alias("item")).groupBy("item").transformWithStateInPandas(
-        statefulProcessor=ItemCounter(count_store),
-        outputStructType=COUNT_SCHEMA,
-        outputMode="Append",
-        timeMode="None",
-        **kw,
-    )
-    sink = keyed_sink(topic_dir, lambda b: _count_records(b, "item"), after_write)
-    done = _run(counts.writeStream.outputMode("append").foreachBatch(sink), named, spark)
-    if not stop_on_bad:
-        aside = NamedQuery(named.root, named.app_id, f"{named.name}_quarantine")
-        quarantine_stream(spark, landing, quarantine_dir or f"{topic_dir}_quarantine", aside)
-    return done
+    spread, by_value = Spread(tuple(busy_ids)), count_key != "item"
+    seen_store, lookup_store, count_store = named.hold(UNIQUE, ("lookup", lookup_store, spread.named("deliveryId")), ("count", count_store, count_key))
+    rows = unseen(lookup_rows(landing, pre_filter, stop_on_bad, count_key if by_value else None), seen_store, initial_seen)
+    refs = None if initial_refs is None else spread.seeded(initial_refs)
+    partial = _stateful(spread.dealt(rows), ["_k", "part"], LookupCounts(lookup_store, by_value), PARTIAL_SCHEMA, refs, ["delivery_id", "part"])
+    # Bad payloads have no item; their numbers keep them from meeting in one task.
+    part = F.when(F.col("reason").isNotNull(), F.pmod("offset", F.lit(PARTS))).otherwise(0).cast("int")
+    seed_counts = None if initial_counts is None else initial_counts.withColumn("part", F.lit(0))
+    counts = _stateful(partial.where(F.col("item").isNotNull() | F.col("reason").isNotNull()).withColumn("part", part), ["item", "part"], ItemCounter(count_store), COUNT_SCHEMA, seed_counts)
+    aside = quarantine_dir or f"{topic_dir}_quarantine"
+
+    def split(batch: DataFrame, batch_id: int) -> None:
+        """Publish a micro-batch's counts and set its bad payloads aside; a replay overwrites both."""
+        batch = batch.persist()
+        try:
+            publish(batch.where(F.col("reason").isNotNull()).drop("item", "count"), aside, batch_id)
+            publish(_count_records(batch.where(F.col("reason").isNull()), "item"), topic_dir, batch_id)
+        finally:
+            batch.unpersist()
+        if after_write is not None:
+            after_write(batch_id)
+
+    return _run(counts.writeStream.outputMode("append").foreachBatch(split), named, spark)
 
 
 def join_asof_stream(
-    spark: SparkSession, landing: DataFrame, table_dir: str, named: NamedQuery, *, lookup_store: str | None = None
+    spark: SparkSession, landing: DataFrame, table_dir: str, named: NamedQuery, *, lookup_store: str | None = None, busy_ids: Sequence[str] = ()
 ) -> StreamingQuery:
     """Append every matched delivery once to a table (the stream-table join alone)."""
     use_rocksdb_state(spark)
-    _, lookup_store = named.hold(UNIQUE, ("lookup", lookup_store, "deliveryId"))
-    matched = matched_stream(landing, lookup_store)
-    out = matched.select("partition", "offset", "timestamp", "deliveryId", "item", "ref_offset")
-    return _run(out.writeStream.format("parquet").option("path", table_dir).outputMode("append"), named, spark)
-
-
-def quarantine_stream(spark: SparkSession, landing: DataFrame, table_dir: str, named: NamedQuery) -> StreamingQuery:
-    """Set bad booking payloads aside in a table, with their reason."""
-    use_rocksdb_state(spark)
-    named.hold(UNIQUE)
-    bad = decode_payloads(landing.where(F.col("topic") == BOOKING_TOPIC)).where("d.corrupt").dropDuplicates(RECORD_ID)
-    bad = bad.select("partition", "offset", "timestamp", utf8_text("value").alias("raw_value"), F.col("d.reason").alias("reason"))
-    return _run(bad.writeStream.format("parquet").option("path", table_dir).outputMode("append"), named, spark)
+    spread = Spread(tuple(busy_ids))
+    seen_store, lookup_store = named.hold(UNIQUE, ("lookup", lookup_store, spread.named("deliveryId")))
+    rows = unseen(lookup_rows(landing).where(F.col("kind") != BAD), seen_store)
+    matched = _stateful(spread.dealt(rows), ["_k", "part"], AsOfLookup(lookup_store), MATCH_SCHEMA)
+    return _run(matched.writeStream.format("parquet").option("path", table_dir).outputMode("append"), named, spark)
 
 
 __all__ = [
-    "Column",
+    "Spread",
     "click_totals_stream",
     "deliveries_per_item_stream",
     "join_asof_stream",
     "latest_by_key_stream",
-    "quarantine_stream",
     "scan_records_stream",
 ]

@@ -2,7 +2,10 @@
 
 import os
 
+import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
@@ -12,6 +15,7 @@ from keyfold.sources.landing import read_landing_stream
 from keyfold.sources.topics import read_compacted, read_topic
 from keyfold.streaming import jobs, state
 from keyfold.streaming.naming import NamedQuery, NamingError
+from keyfold.streaming.seen import add_offsets
 from landing_rows import envelope_rows
 from test_tables import timeline_landings
 
@@ -97,3 +101,47 @@ def test_records_landed_again_count_once(spark, tmp_path):
     land(spark, landing, 1)
     run(spark, landing, topic, named)
     assert before and counts(spark, topic) == before
+
+
+def test_a_moved_job_knows_its_records_and_spreads_a_busy_id(spark, tmp_path):
+    topic, cps = str(tmp_path / "topic"), str(tmp_path / "cp")
+    old, new = NamedQuery(cps, "app", "deliveries"), NamedQuery(cps, "app", "moved")
+    land(spark, str(tmp_path / "old"), 1)
+    run(spark, str(tmp_path / "old"), topic, old)
+    # All records of the old job land again before the new ones.
+    land(spark, str(tmp_path / "new"), 1)
+    land(spark, str(tmp_path / "new"), 2)
+    seeds = state.seeds(spark, old, "ITEM_REF_STORE", "ITEM_COUNT_STORE")
+    run(spark, str(tmp_path / "new"), f"{topic}_new", new, busy_ids=["d1"], **seeds)
+    assert {r["item"]: r["count"] for r in state.read_counts(spark, new, "ITEM_COUNT_STORE").collect()} == {"A": 2, "B": 3}
+    assert state.read_refs(spark, new, "ITEM_REF_STORE").where("delivery_id = 'd1'").count() == 1
+    assert [r.ranges for r in state.read_seen(spark, new).where("topic = 'item_ref_topic'").collect()]
+
+
+def test_busy_ids_are_dealt_over_parts(spark):
+    rows = [("shuttle", jobs.DELIVERY, i) for i in range(100)] + [("shuttle", jobs.CHANGE, 100), ("d2", jobs.DELIVERY, 101), ("d2", jobs.CHANGE, 102)]
+    table = spark.createDataFrame([(k, kind, 0, o) for k, kind, o in rows], "_k string, kind int, partition int, offset long")
+    dealt = jobs.Spread(("shuttle",), 8).dealt(table).collect()
+    parts = lambda key, kind: sorted(r.part for r in dealt if (r["_k"], r.kind) == (key, kind))
+    assert len(parts("shuttle", jobs.DELIVERY)) == 100 and set(parts("shuttle", jobs.DELIVERY)) == set(range(8))
+    assert parts("shuttle", jobs.CHANGE) == list(range(8))
+    assert parts("d2", jobs.DELIVERY) == parts("d2", jobs.CHANGE) == [0]
+
+
+@given(st.lists(st.lists(st.integers(0, 40), min_size=1)))
+def test_offset_ranges(batches):
+    ranges, seen = np.zeros(0, np.int64), set()
+    for batch in batches:
+        offsets = np.array(sorted(set(batch)))
+        new, ranges = add_offsets(ranges, offsets)
+        assert offsets[new].tolist() == sorted(set(batch) - seen)
+        seen |= set(batch)
+    assert [i for a, b in ranges.reshape(-1, 2) for i in range(a, b)] == sorted(seen)
+    assert (np.diff(ranges) > 0).all()  # ranges that touch are one
+
+
+def test_a_feed_without_gaps_is_one_range():
+    ranges = np.zeros(0, np.int64)
+    for start in (0, 2000, 1000):
+        _, ranges = add_offsets(ranges, np.arange(start, start + 1000))
+    assert ranges.tolist() == [0, 3000]
