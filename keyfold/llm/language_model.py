@@ -1,26 +1,22 @@
 """Likelihood of texts under a hidden Markov model of their words.
 
 The model's states emit symbols: the most frequent words, and classes of all
-other words by their ending.  Within its class a word has a share of its own in
-every state.  So the model that tasks need has a fixed size, while the words'
-expected counts by state are a distributed table that grows with the corpus and
-is joined to the texts.
+other words by their ending.  Within its class a word has its count, and the state
+it occurs in most, in a distributed table that grows with the corpus and is
+joined to the texts.  So the model that tasks need has a fixed size.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from itertools import repeat
 from typing import NamedTuple
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.llm.arrays import texts
+from keyfold.llm.arrays import Block, blocks, mix, span_hashes, words
 from keyfold.llm.markov import Chain, drawn, estimated, expected, forward, posterior, steps, summed
 from keyfold.session import ship_package, stored
 
@@ -30,184 +26,220 @@ OWN, CLASSES = 16_000, 512
 #: Documents (of under 10,000 tokens) on which the chain is warmed up before it sees the corpus.
 WARM_UP = 2000
 
-#: Stands for the end of a text; no word is empty.
-END = b""
+#: Rounds over the corpus end when one adds less than this to the mean log likelihood of a token, or after ``ROUNDS``.
+SETTLED, ROUNDS = 0.002, 8
 
-_BLOCK = 1 << 20
+#: How much a word of a class leans to the state it occurs in most, against its share of the class.
+LEAN = 0.2
 
+#: The key of the end of a text; no word is empty.
+END = 0
 
-class Lexicon(NamedTuple):
-    """The most frequent words, whose rank is their symbol, with the log10 share of each, and the symbols' shares."""
+_TEXT_BYTES, _KEYS = 1 << 22, 1 << 20
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+_SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
 
-    words: list[bytes]
-    base: np.ndarray
-    share: np.ndarray
 
+class Tokens(NamedTuple):
+    """The tokens of a block of texts, each text with its end: their numbers in ``keys``, and where each text begins."""
 
-def _class(word: bytes) -> int:
-    return OWN + crc32(word[-3:]) % CLASSES
+    numbers: np.ndarray
+    first: np.ndarray
+    keys: np.ndarray
+    classes: np.ndarray
 
 
-#: The same for a column ``word``.
-_CLASS = f"cast(crc32(substring(cast(word as binary), -3, 3)) % {CLASSES} + {OWN} as int)"
+def tokens(block: Block) -> Tokens:
+    """Words between ASCII spaces, A-Z in lower case, as 64-bit keys."""
+    inside = ~_SPACE[block.data]
+    found = words(block, inside)
+    place = np.r_[0, np.cumsum(inside)]
+    offsets = np.r_[place[found.starts], place[-1]].astype(np.int32)
+    coded = pa.BinaryArray.from_buffers(pa.binary(), len(found.starts), [None, pa.py_buffer(offsets), pa.py_buffer(_LOWER[block.data[inside]])]).dictionary_encode()
+    spans = coded.dictionary.buffers()
+    ends = np.frombuffer(spans[1], np.int32)[: len(coded.dictionary) + 1].astype(np.int64)
+    data = np.frombuffer(spans[2], np.uint8) if spans[2] is not None else np.zeros(0, np.uint8)
+    keys = np.r_[span_hashes(data, ends[:-1], ends[1:]), np.uint64(END)]
+    # A word's class is a hash of its last three bytes.
+    tail = np.maximum(ends[1:] - 3, ends[:-1])
+    classes = np.r_[OWN + (span_hashes(data, tail, ends[1:]) % np.uint64(CLASSES)).astype(np.int16), 0].astype(np.int16)
+    numbers = np.insert(coded.indices.to_numpy().astype(np.int32), found.first[1:], len(keys) - 1)
+    return Tokens(numbers, found.first + np.arange(len(found.first)), keys, classes)
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
-    """``word``, ``n`` and ``class`` of every token in ``text``, the ends of texts included."""
+    """``key``, ``class`` and ``n`` of every token in ``text``, the ends of texts included."""
+
+    def table(parts: list[tuple]) -> pa.RecordBatch:
+        keys, classes, n = map(np.concatenate, zip(*parts))
+        distinct, at, number = np.unique(keys, return_index=True, return_inverse=True)
+        total = np.bincount(number, n, len(distinct)).astype(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(classes[at]), pa.array(total)], ["key", "class", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
+        parts, size = [], 0
+        for batch in batches:
+            for block in blocks(batch.column(0), _TEXT_BYTES):
+                found = tokens(block)
+                parts.append((found.keys, found.classes, np.bincount(found.numbers, minlength=len(found.keys))))
+                size += len(found.keys)
+                if size > _KEYS:
+                    yield table(parts)
+                    parts, size = [], 0
+        if parts:
+            yield table(parts)
 
-        def table() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()).cast(pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+    counted = docs.select("text").mapInArrow(run, "key long, class short, n long")
+    return counted.groupBy("key").agg(F.min("class").alias("class"), F.sum("n").alias("n")).where("n > 0")
 
-        for batch in batches:
-            for text in texts(batch.column(0)):
-                counts.update(text.lower().split())
-                counts[END] += 1
-                if len(counts) > _BLOCK:
-                    yield table()
-                    counts.clear()
-        yield table()
 
-    counted = docs.select("text").mapInArrow(run, "word string, n long")
-    return counted.groupBy("word").agg(F.sum("n").alias("n")).withColumn("class", F.expr(_CLASS))
+class Lexicon(NamedTuple):
+    """The most frequent words by ``keys``, which rise, with their ``symbols`` and counts ``n`` by symbol.
+
+    ``size`` has for each class the tokens and words without a symbol of their
+    own, plus one for all unknown words; ``share`` is that of each symbol.
+    """
 
+    keys: np.ndarray
+    symbols: np.ndarray
+    n: np.ndarray
+    size: np.ndarray
+    share: np.ndarray
 
-def lexicon(counts: DataFrame, tokens: int, words: int) -> tuple[Lexicon, DataFrame]:
-    """The frequent words, and for each class the tokens and words without a symbol of their own, plus one."""
-    top = counts.where("word <> ''").orderBy(F.desc("n"), "word").limit(OWN - 1).collect()
-    end = counts.where("word = ''").agg(F.sum("n")).first()[0] or 0
-    names = [END, *(r["word"].encode() for r in top)]
-    n = np.array([end, *(r["n"] for r in top)], np.int64)
 
+def lexicon(counts: DataFrame) -> Lexicon:
+    top = counts.where(F.col("key") != END).orderBy(F.desc("n"), "key").limit(OWN - 1).toArrow()
+    end = counts.where(F.col("key") == END).agg(F.sum("n")).first()[0] or 0
+    keys = np.r_[np.uint64(END), top["key"].to_numpy().view(np.uint64)]
+    n = np.zeros(OWN, np.int64)
+    n[: len(keys)] = np.r_[end, top["n"].to_numpy()]
     size = np.ones(CLASSES, np.int64)
-    for r in counts.where("word <> ''").groupBy("class").agg(F.sum(F.col("n") + 1).alias("size")).collect():
+    for r in counts.where(F.col("key") != END).groupBy("class").agg(F.sum(F.col("n") + 1).alias("size")).collect():
         size[r["class"] - OWN] += r["size"]
-    np.subtract.at(size, [_class(w) - OWN for w in names[1:]], n[1:] + 1)
-    classes = counts.sparkSession.createDataFrame([(OWN + i, int(x)) for i, x in enumerate(size)], "class int, size long")
-
-    share = np.ones(OWN + CLASSES)
-    share[: len(n)] += n
-    share[OWN:] += size
-    return Lexicon(names, np.log10((n + 1) / (tokens + words + 1)), share / share.sum()), classes
+    np.subtract.at(size, top["class"].to_numpy() - OWN, top["n"].to_numpy() + 1)
+    share = np.r_[n + 1.0, size]
+    order = np.argsort(keys)
+    return Lexicon(keys[order], order.astype(np.int16), n, size, share / share.sum())
 
 
 def encoded(docs: DataFrame, known: Lexicon) -> DataFrame:
-    """Rows of ``id``, ``held_out`` and ``text`` as symbols, with what the frequent words add to the base score.
+    """Blocks of texts as symbols: one row for many documents.
 
-    ``others`` has the different words without a symbol of their own, and ``slots``
-    the place in it of each such token.
+    ``ids`` and ``held_out`` have an entry for each document, ``first`` the places where
+    they begin and end in ``symbols``.  ``words`` are the keys of the different words
+    without a symbol of their own, and ``slots`` the place in it of each such token.
     """
     shared = docs.sparkSession.sparkContext.broadcast(known)
-    pairs = pa.list_(pa.struct([("word", pa.string()), ("n", pa.int64())]))
-    names = ["id", "held_out", "symbols", "n_known", "base", "others", "slots"]
+    schema = "ids array<long>, held_out array<boolean>, first binary, symbols binary, words array<long>, slots binary"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lex = shared.value
-        rank = dict(zip(lex.words, range(len(lex.words))))
+        one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
         for batch in batches:
-            for part in range(0, len(batch), 500):
-                rows = batch.slice(part, 500)
-                out: list[tuple] = []
-                for text in texts(rows.column(2)):
-                    found = text.lower().split()
-                    found.append(END)
-                    symbols = np.fromiter(map(rank.get, found, repeat(-1)), np.int16, len(found))
-                    ranks, unknown = symbols[symbols >= 0], np.flatnonzero(symbols < 0)
-                    others = [found[i] for i in unknown.tolist()]
-                    symbols[unknown] = [_class(w) for w in others]
-                    counts = Counter(others)
-                    place = dict(zip(counts, range(len(counts))))
-                    # The end is known unless there are no training texts at all.
-                    seen = len(ranks) - (lex.base[0] == lex.base.min() and len(lex.words) == 1)
-                    out.append((symbols, seen, lex.base[ranks].sum(), [{"word": w.decode(), "n": n} for w, n in counts.items()], [place[w] for w in others]))
-                symbols, n_known, base, others, slots = zip(*out)
-                offsets = np.r_[0, np.cumsum([len(s) for s in symbols])]
-                flat = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(symbols)))
-                columns = [rows.column(0), rows.column(1), flat, pa.array(n_known, pa.int64()), pa.array(base), pa.array(others, pairs), pa.array(slots, pa.list_(pa.int32()))]
-                yield pa.RecordBatch.from_arrays(columns, names)
-
-    schema = "id long, held_out boolean, symbols array<smallint>, n_known long, base double, others array<struct<word: string, n: long>>, slots array<int>"
-    return docs.mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id())
-
-
-def _places(symbols: pa.ListArray, slots: pa.ListArray, first: np.ndarray) -> np.ndarray:
-    """For each token of a batch the place of its word among the batch's other words, -1 if it has its own symbol.
-
-    ``first`` is the place of each row's first other word.
-    """
-    values = symbols.values.to_numpy()
-    out = np.full(len(values), -1)
-    out[values >= OWN] = np.repeat(first, np.diff(slots.offsets.to_numpy())) + slots.values.to_numpy()
-    return out
-
-
-def _sequences(column: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Symbols, starts, lengths and rows of a batch's sequences, the longest together, in blocks of about a million symbols."""
-    symbols, offsets = column.values.to_numpy(), column.offsets.to_numpy().astype(np.int64)
-    lengths = np.diff(offsets)
-    rows = np.argsort(lengths, kind="stable")
-    block = np.cumsum(lengths[rows]) // _BLOCK
-    for part in np.split(rows, np.flatnonzero(np.diff(block)) + 1):
-        if len(part):
-            yield symbols, offsets[part], lengths[part], part
-
-
-def trained(sequences: DataFrame, share: np.ndarray, states: int, rounds: int, seed: int) -> tuple[Chain, DataFrame]:
-    """Fit a chain to ``symbols``: a warm-up on a sample, then ``rounds`` of Baum-Welch over all rows.
-
-    In a round every task adds up the expected counts of its rows and Spark sums
-    them by symbol; what reaches the driver has the size of the model.  The last
-    round also counts every other word by state: the table returned, of ``word``
-    and ``by_state``, stays distributed.
+            for block in blocks(batch.column(2), _TEXT_BYTES):
+                found = tokens(block)
+                at = np.minimum(np.searchsorted(lex.keys, found.keys), len(lex.keys) - 1)
+                own = lex.keys[at] == found.keys
+                symbols = np.where(own, lex.symbols[at], found.classes)[found.numbers]
+                slot = (np.cumsum(~own) - 1)[found.numbers[symbols >= OWN]]
+                rows = slice(block.first, block.first + len(found.first) - 1)
+                data = [found.first.astype("<i8").tobytes(), symbols.astype("<i2").tobytes()]
+                columns = [*(one(batch.column(i)[rows]) for i in (0, 1)), *(pa.array([x], pa.binary()) for x in data)]
+                columns += [one(pa.array(found.keys[~own].view(np.int64))), pa.array([slot.astype("<i4").tobytes()], pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in schema.split(", ")])
+
+    return docs.mapInArrow(run, schema).withColumn("block", F.monotonically_increasing_id())
+
+
+def _block(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Symbols of a block's row, the starts and lengths of its documents, and those not held out."""
+    first = np.frombuffer(row["first"], "<i8")
+    return np.frombuffer(row["symbols"], "<i2"), first[:-1], np.diff(first), np.flatnonzero(~np.array(row["held_out"], bool))
+
+
+def _sample(table: DataFrame, documents: int) -> tuple[np.ndarray, np.ndarray]:
+    """Symbols of :data:`WARM_UP` documents chosen by hash, and where each begins and ends."""
+    most = np.uint64(min(1.0, 3 * WARM_UP / max(documents, 1)) * (2**63 - 1))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                symbols, starts, lengths, training = _block(row)
+                drawn_ = mix(np.uint64(row["block"] + 1) * np.uint64(0x9E3779B97F4A7C15) + training.astype(np.uint64)) >> np.uint64(1)
+                chosen = (drawn_ <= most) & (lengths[training] < 10_000)
+                data = [symbols[starts[i] : starts[i] + lengths[i]].tobytes() for i in training[chosen]]
+                yield pa.RecordBatch.from_arrays([pa.array(drawn_[chosen].view(np.int64)), pa.array(data, pa.binary())], ["drawn", "symbols"])
+
+    rows = table.select("block", "first", "symbols", "held_out").mapInArrow(run, "drawn long, symbols binary").orderBy("drawn", "symbols").limit(WARM_UP).collect()
+    texts = [np.frombuffer(bytes(r["symbols"]), "<i2") for r in rows]
+    return np.concatenate([np.zeros(0, np.int16), *texts]), np.r_[0, np.cumsum([len(t) for t in texts])].astype(np.int64)
+
+
+def trained(table: DataFrame, known: Lexicon, documents: int, states: int, seed: int) -> tuple[Chain, DataFrame]:
+    """Fit a chain to the documents not held out: a warm-up on a sample, then Baum-Welch over all until the likelihood settles.
+
+    In a round every task adds up the expected counts of its documents and Spark sums
+    them by symbol; what reaches the driver has the size of the model.  A last pass
+    finds the state in which each other word occurs most: the table returned, of ``word`` and
+    ``state``, stays distributed.
     """
-    chain = drawn(share, states, seed)
+    chain = drawn(known.share, states, seed)
     names = [f"state_{s}" for s in range(states)]
-    schema = ", ".join(["item long", "word string", *(f"{s} float" for s in names)])
-    counts = sequences.sparkSession.createDataFrame([], schema)
-    sample = sequences.where(F.size("symbols") < 10_000).orderBy(F.xxhash64("row"), "row").limit(WARM_UP).select("symbols").toArrow()["symbols"].combine_chunks()
-    if len(sample):
-        values, offsets = sample.flatten().to_numpy(), np.r_[0, np.cumsum(sample.value_lengths().to_numpy())]
-        for _ in range(25):
-            chain = estimated(expected(chain, values, offsets[:-1], np.diff(offsets)), share)
-
-    for left in reversed(range(rounds if len(sample) else 0)):
-        shared = sequences.sparkSession.sparkContext.broadcast(chain)
-
-        def table(items: pa.Array, words: pa.Array, sums: np.ndarray) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([items, words, *(pa.array(c.astype(np.float32)) for c in sums.T)], ["item", "word", *names])
-
-        def run(batches: Iterator[pa.RecordBatch], shared=shared, last=left == 0) -> Iterator[pa.RecordBatch]:
-            total = 0
+    values, offsets = _sample(table, documents)
+    for _ in range(25 if len(values) else 0):
+        chain = estimated(expected(chain, values, offsets[:-1], np.diff(offsets)), known.share)
+
+    before, size = -np.inf, len(known.share) + states + 1
+    for _ in range(ROUNDS):
+        shared = table.sparkSession.sparkContext.broadcast(chain)
+
+        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            # The last row has the log likelihood and the number of tokens.
+            total = np.zeros((size + 1, states))
             for batch in batches:
-                if last:
-                    others = batch.column(1)
-                    distinct = others.values.dictionary_encode()
-                    codes, by_word = distinct.indices.to_numpy(), np.zeros((len(distinct.dictionary), states))
-                    places = _places(batch.column(0), batch.column(2), others.offsets.to_numpy()[:-1])
-                for symbols, starts, lengths, _ in _sequences(batch.column(0)):
-                    laid, probability, changes = posterior(shared.value, symbols, starts, lengths)
-                    total = total + np.vstack([summed(laid.symbols, probability, len(share)), changes])
-                    if last:
-                        place = places[laid.position]
-                        by_word += summed(codes[place[place >= 0]], probability[place >= 0], len(by_word))
-                if last:
-                    yield table(pa.nulls(len(by_word), pa.int64()), distinct.dictionary, by_word)
-            if not np.isscalar(total):
-                yield table(pa.array(np.arange(len(total))), pa.nulls(len(total), pa.string()), total)
-
-        columns = ["symbols", F.col("others.word").alias("words"), "slots"] if left == 0 else ["symbols"]
-        counts = sequences.select(*columns).mapInArrow(run, schema)
-        if left == 0:
-            counts = stored(counts, "expected")
-        sums = counts.where("item is not null").groupBy("item").agg(*(F.sum(s).alias(s) for s in names)).toArrow().sort_by("item")
-        chain = estimated(np.stack([sums[s].to_numpy() for s in names], 1), share)
-    by_word = counts.where("word is not null").groupBy("word").agg(*(F.sum(s).alias(s) for s in names))
-    return chain, by_word.select("word", F.array(*names).cast("array<float>").alias("by_state"))
-
-
-def scored(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text", *, states: int = 8, rounds: int = 3, seed: int = 42) -> DataFrame:
+                for row in batch.to_pylist():
+                    symbols, starts, lengths, training = _block(row)
+                    if len(training):
+                        laid, probability, changes, logs = posterior(shared.value, symbols, starts[training], lengths[training])
+                        total[:-1] += np.vstack([summed(laid.symbols, probability, len(known.share)), changes])
+                        total[-1, :2] += logs, len(laid.symbols)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(size + 1)), *(pa.array(c) for c in total.T)], ["item", *names])
+
+        counted = table.select("first", "symbols", "held_out").mapInArrow(run, ", ".join(["item long", *(f"{s} double" for s in names)]))
+        sums = counted.groupBy("item").agg(*(F.sum(s).alias(s) for s in names)).toArrow().sort_by("item")
+        total = np.stack([sums[s].to_numpy() for s in names], 1)
+        if not len(total) or not total[-1, 1]:
+            break
+        chain = estimated(total[:-1], known.share)
+        mean = total[-1, 0] / total[-1, 1]
+        if mean - before < SETTLED:
+            break
+        before = mean
+    last = table.sparkSession.sparkContext.broadcast(chain)
+
+    def lean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                symbols, starts, lengths, training = _block(row)
+                if not len(training) or not row["words"]:
+                    continue
+                laid, probability, _, _ = posterior(last.value, symbols, starts[training], lengths[training])
+                slots = np.full(len(symbols), -1)
+                slots[symbols >= OWN] = np.frombuffer(row["slots"], "<i4")
+                slot = slots[laid.position]
+                by_state = summed(slot[slot >= 0], probability[slot >= 0], len(row["words"]))
+                seen = np.flatnonzero(by_state.sum(1))
+                most = by_state[seen].argmax(1)
+                columns = [pa.array(np.array(row["words"])[seen]), pa.array(most.astype(np.int8)), pa.array(by_state[seen, most].astype(np.float32))]
+                yield pa.RecordBatch.from_arrays(columns, ["word", "state", "weight"])
+
+    leaning = table.select("first", "symbols", "held_out", "words", "slots").mapInArrow(lean, "word long, state byte, weight float")
+    by_state = leaning.groupBy("word", "state").agg(F.sum("weight").alias("weight"))
+    return chain, by_state.groupBy("word").agg(F.max(F.struct("weight", "state"))["state"].alias("state"))
+
+
+def scored(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text", *, states: int = 8, seed: int = 42) -> DataFrame:
     """Log10 probability of every text under the model learned from those not ``held_out``.
 
     Tokens are words (A-Z in lower case, separated by ASCII spaces) and one end.
@@ -218,55 +250,65 @@ def scored(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col:
     token, the end.  A null ``held_out`` is false.  Every row is scored by itself,
     so null and repeated ids do no harm.
     """
-    ship_package(docs.sparkSession)
+    spark = docs.sparkSession
+    ship_package(spark)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text_col).cast("string").alias("text"))
     counts = stored(word_counts(rows.where("not held_out")), "words")
-    tokens, words = (x or 0 for x in counts.agg(F.sum("n"), F.count(F.when(F.col("n") > 0, 1))).first())
-    known, classes = lexicon(counts, tokens, words)
+    total, different = (x or 0 for x in counts.agg(F.sum("n"), F.count("*")).first())
+    known = lexicon(counts)
     table = stored(encoded(rows, known), "symbols")
-    chain, by_word = trained(table.where("not held_out").select("row", "symbols", "others", "slots"), known.share, states, rounds, seed)
-    shared = docs.sparkSession.sparkContext.broadcast(chain)
-
-    # A word's share of its class in a state, over its share in all states.  Like the
-    # latter it has one added to the counts, so the shares of a class add up to one.
-    vocabulary = stored(counts.join(by_word, "word").select("word", "class", F.col("n").alias("c"), "by_state"), "vocabulary")
-    in_class = vocabulary.groupBy("class").agg(F.array(*(F.sum(F.col("by_state")[s]) for s in range(states))).alias("all"), F.sum("c").alias("tokens"))
-    factor = F.expr("transform(by_state, (x, s) -> cast((cast(x as double) * tokens / greatest(all[s], 1e-300D) + 1) / (c + 1) as float))")
-    vocabulary = vocabulary.join(F.broadcast(in_class), "class").select("word", "c", factor.alias("factors"))
-
-    others = table.select("row", F.posexplode("others").alias("slot", "r")).select("row", "slot", "r.word", "r.n")
-    found = others.join(vocabulary, "word", "left").withColumn("class", F.expr(_CLASS)).join(F.broadcast(classes), "class").withColumn("c", F.coalesce("c", F.lit(0)))
-    factors = F.coalesce("factors", F.array_repeat(F.lit(1.0).cast("float"), states)).alias("factors")
-    added = found.groupBy("row").agg(
-        F.sum(F.when(F.col("c") > 0, F.col("n")).otherwise(0)).alias("other_known"),
-        F.sum(F.col("n") * F.log10((F.col("c") + 1) / F.lit(tokens + words + 1))).alias("other_base"),
-        F.sum(F.col("n") * F.log10((F.col("c") + 1) / F.col("size"))).alias("within"),
-        F.sort_array(F.collect_list(F.struct("slot", factors))).alias("found"),
-    )
+    chain, leaning = trained(table, known, int(known.n[0]), states, seed)
+
+    # A word's probability in its class is a mix of two: its share of the class, and its
+    # share of those words of the class that lean to the state.  Both add up to one.
+    vocabulary = stored(counts.join(leaning.withColumnRenamed("word", "key"), "key").select(F.col("key").alias("word"), "class", "n", "state"), "vocabulary")
+    leans = np.zeros((CLASSES, states))
+    for r in vocabulary.groupBy("class", "state").agg(F.sum("n").alias("n")).collect():
+        leans[r["class"] - OWN, r["state"]] = r["n"]
+    shared = spark.sparkContext.broadcast((chain, known, leans))
+
+    wanted = table.select("block", F.posexplode("words").alias("slot", "word"))
+    found = wanted.join(vocabulary, "word").groupBy("block").agg(F.sort_array(F.collect_list(F.struct("slot", "n", "state"))).alias("found"))
+    joined = table.join(found, "block", "left").select("ids", "held_out", "first", "symbols", "slots", F.size("words").alias("others"), "found.slot", "found.n", "found.state")
+    schema = "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chain, known, leans = shared.value
         for batch in batches:
-            logs, by_slot = np.zeros(len(batch)), batch.column(2)
-            each = np.vstack([by_slot.values.to_numpy().reshape(-1, states), np.ones((1, states), np.float32)])
-            places = _places(batch.column(0), batch.column(1), by_slot.offsets.to_numpy()[:-1] // states)
-            for symbols, starts, lengths, part in _sequences(batch.column(0)):
-                laid = steps(symbols, starts, lengths)
-                logs[part] = forward(shared.value, laid, factors=each[places[laid.position]])[2]
-            yield pa.RecordBatch.from_arrays([*batch.columns[3:-1], pa.array(logs / np.log(10) + batch.column(len(batch.columns) - 1).to_numpy())], [*batch.schema.names[3:-1], "score"])
-
-    rows = table.join(added, "row", "left").select(
-        "symbols",
-        "slots",
-        F.coalesce(F.flatten("found.factors"), F.array().cast("array<float>")).alias("factors"),
-        "id",
-        "held_out",
-        F.size("symbols").cast("long").alias("n_tokens"),
-        (F.col("n_known") + F.coalesce("other_known", F.lit(0))).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("other_base", F.lit(0.0))).alias("base_score"),
-        F.coalesce("within", F.lit(0.0)).alias("within"),
-    )
-    return rows.mapInArrow(run, "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+            for i in range(len(batch)):
+                row = batch.slice(i, 1).to_pylist()[0]
+                symbols, starts, lengths, _ = _block(row)
+                # The last place stands for tokens with a symbol of their own.
+                n, state = np.zeros(row["others"] + 1, np.int64), np.full(row["others"] + 1, -1)
+                n[row["slot"] or []], state[row["slot"] or []] = row["n"] or [], row["state"] or []
+                rare = symbols >= OWN
+                slot = np.full(len(symbols), row["others"])
+                slot[rare] = np.frombuffer(row["slots"], "<i4")
+                count = np.where(rare, n[slot], known.n[np.where(rare, 0, symbols)])
+                base = np.log10((count + 1) / (total + different + 1))
+                group = symbols[rare].astype(int) - OWN
+                within = np.zeros(len(symbols))
+                within[rare] = np.log10((count[rare] + 1) / known.size[group])
+
+                factors = np.ones((len(symbols), len(chain.start)), np.float32)
+                factors[rare] = 1 - LEAN
+                leaning = np.flatnonzero(rare)[state[slot[rare]] >= 0]
+                to, of = state[slot[leaning]], symbols[leaning].astype(int) - OWN
+                factors[leaning, to] += LEAN * count[leaning] * known.size[of] / (leans[of, to] * (count[leaning] + 1))
+
+                logs = np.zeros(len(starts))
+                for part in np.array_split(np.argsort(lengths, kind="stable"), max(1, len(symbols) >> 18)):
+                    if len(part):
+                        laid = steps(symbols, starts[part], lengths[part])
+                        logs[part] = forward(chain, laid, factors=factors[laid.position])[2]
+                by_text = lambda values: np.add.reduceat(values, starts)
+                columns = [row["ids"], row["held_out"], lengths, by_text((count > 0).astype(np.int64)), np.full(len(starts), total), by_text(base), logs / np.log(10) + by_text(within)]
+                yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, _KINDS)], [c.split()[0] for c in schema.split(", ")])
+
+    return joined.mapInArrow(run, schema)
+
+
+_KINDS = [pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
 
 
 def text_likelihood(spark, sf_dir: str) -> DataFrame:

@@ -58,8 +58,8 @@ def forward(chain: Chain, laid: Steps, first: np.ndarray | None = None, factors:
     return seen, scales, out
 
 
-def posterior(chain: Chain, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, segment: int = 256) -> tuple[Steps, np.ndarray, np.ndarray]:
-    """The sequences by step, the probability of each state in every row, and the counts of each state left and of first states.
+def posterior(chain: Chain, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, segment: int = 256) -> tuple[Steps, np.ndarray, np.ndarray, float]:
+    """The sequences by step, the probability of each state in every row, the counts of each state left and of first states, and the log likelihood.
 
     Long sequences are cut into segments, which begin in the chain's long-run mix
     of states, so that all of them advance together.
@@ -72,7 +72,7 @@ def posterior(chain: Chain, symbols: np.ndarray, starts: np.ndarray, lengths: np
     laid = steps(symbols, begins, sizes)
     longrun = np.linalg.matrix_power(chain.move, 64)[0]
     first = np.where((number == 0)[laid.order, None], chain.start, longrun)
-    probability, scales, _ = forward(chain, laid, first)
+    probability, scales, logs = forward(chain, laid, first)
 
     seen = np.ascontiguousarray(chain.emit.T)
     moves = np.zeros((states, states))
@@ -89,7 +89,7 @@ def posterior(chain: Chain, symbols: np.ndarray, starts: np.ndarray, lengths: np
             back = np.ones((b - a, states))
         later = seen[laid.symbols[a:b]] * back / scales[a:b, None]
         now *= back
-    return laid, probability, np.vstack([moves * chain.move, probability[: laid.at[1]][(number == 0)[laid.order]].sum(0)])
+    return laid, probability, np.vstack([moves * chain.move, probability[: laid.at[1]][(number == 0)[laid.order]].sum(0)]), float(logs.sum())
 
 
 def summed(keys: np.ndarray, probability: np.ndarray, n: int) -> np.ndarray:
@@ -99,7 +99,7 @@ def summed(keys: np.ndarray, probability: np.ndarray, n: int) -> np.ndarray:
 
 def expected(chain: Chain, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Baum-Welch counts: a row for each symbol, then one for each state left, then one of first states."""
-    laid, probability, changes = posterior(chain, symbols, starts, lengths)
+    laid, probability, changes, _ = posterior(chain, symbols, starts, lengths)
     return np.vstack([summed(laid.symbols, probability, chain.emit.shape[1]), changes])
 
 
