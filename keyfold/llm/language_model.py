@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -123,12 +124,25 @@ def lexicon(counts: DataFrame) -> Lexicon:
     return Lexicon(keys[order], order.astype(np.int16), n, size, share / share.sum())
 
 
+def _packed(numbers: np.ndarray, kind: str) -> bytes:
+    return zstandard.ZstdCompressor(level=1).compress(numbers.astype(kind).tobytes())
+
+
+def _symbols(row: dict) -> np.ndarray:
+    return np.frombuffer(zstandard.ZstdDecompressor().decompress(row["symbols"]), "<i2")
+
+
+def _slots(row: dict) -> np.ndarray:
+    return np.cumsum(np.frombuffer(zstandard.ZstdDecompressor().decompress(row["slots"]), "<i4"), dtype=np.int64)
+
+
 def encoded(docs: DataFrame, known: Lexicon) -> DataFrame:
     """Blocks of texts as symbols: one row for many documents.
 
     ``ids`` and ``held_out`` have an entry for each document, ``first`` the places where
     they begin and end in ``symbols``.  ``words`` are the keys of the different words
-    without a symbol of their own, and ``slots`` the place in it of each such token.
+    without a symbol of their own, and ``slots`` the place in it of each such token, as
+    the step from the one before.  ``symbols`` and ``slots`` are compressed.
     """
     shared = docs.sparkSession.sparkContext.broadcast(known)
     schema = "ids array<long>, held_out array<boolean>, first binary, symbols binary, words array<long>, slots binary"
@@ -144,9 +158,9 @@ def encoded(docs: DataFrame, known: Lexicon) -> DataFrame:
                 symbols = np.where(own, lex.symbols[at], found.classes)[found.numbers]
                 slot = (np.cumsum(~own) - 1)[found.numbers[symbols >= OWN]]
                 rows = slice(block.first, block.first + len(found.first) - 1)
-                data = [found.first.astype("<i8").tobytes(), symbols.astype("<i2").tobytes()]
+                data = [found.first.astype("<i8").tobytes(), _packed(symbols, "<i2")]
                 columns = [*(one(batch.column(i)[rows]) for i in (0, 1)), *(pa.array([x], pa.binary()) for x in data)]
-                columns += [one(pa.array(found.keys[~own].view(np.int64))), pa.array([slot.astype("<i4").tobytes()], pa.binary())]
+                columns += [one(pa.array(found.keys[~own].view(np.int64))), pa.array([_packed(np.diff(slot, prepend=0), "<i4")], pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in schema.split(", ")])
 
     return docs.mapInArrow(run, schema).withColumn("block", F.monotonically_increasing_id())
@@ -155,7 +169,7 @@ def encoded(docs: DataFrame, known: Lexicon) -> DataFrame:
 def _block(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Symbols of a block's row, the starts and lengths of its documents, and those not held out."""
     first = np.frombuffer(row["first"], "<i8")
-    return np.frombuffer(row["symbols"], "<i2"), first[:-1], np.diff(first), np.flatnonzero(~np.array(row["held_out"], bool))
+    return _symbols(row), first[:-1], np.diff(first), np.flatnonzero(~np.array(row["held_out"], bool))
 
 
 def _sample(table: DataFrame, documents: int) -> tuple[np.ndarray, np.ndarray]:
@@ -226,7 +240,7 @@ def trained(table: DataFrame, known: Lexicon, documents: int, states: int, seed:
                     continue
                 laid, probability, _, _ = posterior(last.value, symbols, starts[training], lengths[training])
                 slots = np.full(len(symbols), -1)
-                slots[symbols >= OWN] = np.frombuffer(row["slots"], "<i4")
+                slots[symbols >= OWN] = _slots(row)
                 slot = slots[laid.position]
                 by_state = summed(slot[slot >= 0], probability[slot >= 0], len(row["words"]))
                 seen = np.flatnonzero(by_state.sum(1))
@@ -268,8 +282,9 @@ def scored(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col:
     shared = spark.sparkContext.broadcast((chain, known, leans))
 
     wanted = table.select("block", F.posexplode("words").alias("slot", "word"))
-    found = wanted.join(vocabulary, "word").groupBy("block").agg(F.sort_array(F.collect_list(F.struct("slot", "n", "state"))).alias("found"))
-    joined = table.join(found, "block", "left").select("ids", "held_out", "first", "symbols", "slots", F.size("words").alias("others"), "found.slot", "found.n", "found.state")
+    both = (F.col("n") * states + F.col("state")).alias("both")
+    found = wanted.join(vocabulary.select("word", both), "word").groupBy("block").agg(F.collect_list(F.struct("slot", "both")).alias("found"))
+    joined = table.join(found, "block", "left").select("ids", "held_out", "first", "symbols", "slots", F.size("words").alias("others"), "found.slot", "found.both")
     schema = "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -280,10 +295,11 @@ def scored(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col:
                 symbols, starts, lengths, _ = _block(row)
                 # The last place stands for tokens with a symbol of their own.
                 n, state = np.zeros(row["others"] + 1, np.int64), np.full(row["others"] + 1, -1)
-                n[row["slot"] or []], state[row["slot"] or []] = row["n"] or [], row["state"] or []
+                if row["slot"]:
+                    n[row["slot"]], state[row["slot"]] = np.divmod(row["both"], states)
                 rare = symbols >= OWN
                 slot = np.full(len(symbols), row["others"])
-                slot[rare] = np.frombuffer(row["slots"], "<i4")
+                slot[rare] = _slots(row)
                 count = np.where(rare, n[slot], known.n[np.where(rare, 0, symbols)])
                 base = np.log10((count + 1) / (total + different + 1))
                 group = symbols[rare].astype(int) - OWN
