@@ -153,3 +153,17 @@ def test_drift_and_daily_tires_add_up(spark, small):
     assert not daily.duplicated(["day", "destination", "item"]).any()
     assert daily.groupby("item").deliveries.sum().to_dict() == joined.item.value_counts().to_dict()
     assert daily.tires.sum() == deliveries.enrich_field(spark, small).toPandas().numberOfTires.sum()
+
+
+def test_rekey_and_enrich(spark, root):
+    """Records keep all other fields when they are keyed by their delivery id or get the looked-up item."""
+    fields = ["truckId", "numberOfTires", "destination"]
+    decoded = bookings.decode_json(spark, root).toPandas()
+    good = decoded[~decoded.corrupt]
+    keyed = bookings.rekey(spark, root).toPandas()
+    assert as_set(keyed, ["partition", "offset", "new_key", *fields, "item"]) == as_set(good, ["partition", "offset", "deliveryId", *fields, "item"])
+    items = deliveries.join_asof(spark, root).select("partition", "offset", "item").toPandas()
+    want = good.drop(columns="item").merge(items, on=["partition", "offset"])
+    enriched = deliveries.enrich_field(spark, root).toPandas()
+    columns = ["partition", "offset", "deliveryId", *fields, "item"]
+    assert len(enriched) == len(want) and as_set(enriched, columns) == as_set(want, columns)
