@@ -1,4 +1,4 @@
-"""Record-level operators: decode, re-key, filter and enrich keyed records."""
+"""Record-level operators: decode and re-key records."""
 
 from __future__ import annotations
 
@@ -27,27 +27,11 @@ def good(decoded: DataFrame) -> DataFrame:
     return decoded.where(~F.col("corrupt")).drop("corrupt", "reason")
 
 
-def quarantine(decoded: DataFrame) -> DataFrame:
-    """Records that did not decode, with their reason."""
-    return decoded.where(F.col("corrupt"))
-
-
 def rekey(deliveries: DataFrame, key_field: str = "deliveryId", new_key: str = "new_key") -> DataFrame:
     """Key each record by a payload field, discarding the producer key."""
     return deliveries.withColumnRenamed(key_field, new_key)
 
 
-def filter_records(df: DataFrame, predicate: Column) -> DataFrame:
-    """Keep the records that satisfy ``predicate``."""
-    return df.where(predicate)
-
-
-def enrich_field(df: DataFrame, field: str, looked_up: str | Column) -> DataFrame:
-    """Overwrite ``field`` with the looked-up value; other fields pass through."""
-    v = F.col(looked_up) if isinstance(looked_up, str) else looked_up
-    return df.withColumn(field, v)
-
-
 def delivery_struct(item: Column | None = None) -> Column:
     """The payload struct of a delivery row, optionally with another item."""
     cols = [F.col(f) for f in DELIVERY_FIELDS[:-1]]

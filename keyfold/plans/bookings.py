@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from keyfold.functions.payload import decode_payloads, encode_delivery, payload_field_names
 from keyfold.functions.text import utf8_text
 from keyfold.operators.counts import count_by
-from keyfold.operators.records import decode_bookings, delivery_struct, good, quarantine, rekey as rekey_records
+from keyfold.operators.records import decode_bookings, delivery_struct, good, rekey as rekey_records
 from keyfold.schemas import DELIVERY_FIELDS
 from keyfold.session import run_dir
 from keyfold.sources.landing import landing_path, read_landing, text_records, unique_records

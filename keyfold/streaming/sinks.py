@@ -9,22 +9,15 @@ from pyspark.sql import DataFrame
 from keyfold.sources.topics import publish
 
 
-def keyed_sink(
-    topic_dir: str,
-    to_records: Callable[[DataFrame], DataFrame],
-    after_write: Callable[[int], None] | None = None,
-) -> Callable[[DataFrame, int], None]:
+def keyed_sink(topic_dir: str, to_records: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function publishing each micro-batch to a topic folder.
 
     A micro-batch replayed after a failure between write and commit has the
     same id and the same rows; its folder is overwritten, so nothing is
-    published twice.  ``after_write`` runs after each write (used to stop a job
-    at a chosen point).
+    published twice.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         publish(to_records(batch), topic_dir, batch_id)
-        if after_write is not None:
-            after_write(batch_id)
 
     return write
