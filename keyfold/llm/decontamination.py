@@ -3,12 +3,14 @@
 Texts are turned into templates: numbers, names and units become typed
 placeholders.  Windows of template words are joined by hash, and a match counts
 only if the values behind the placeholders correspond: each value of the
-question always stands for the same value of the document.
+question always stands for the same value of the document.  Questions too short
+for a window are looked up as whole sentences.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.llm.arrays import Block, Words, blocks, span_hashes, window_hashes, words
+from keyfold.llm.arrays import Block, Words, blocks, mix, span_hashes, window_hashes, words
 from keyfold.llm.tables import bitmap, in_bitmap
 from keyfold.session import ship_package, stored
 
@@ -34,6 +36,9 @@ WINDOW = 5
 #: A window needs this many words that are not placeholders.
 LITERALS = 2
 
+#: The reading of a text as whole sentences, see :func:`readings`.
+SENTENCES = 2
+
 _BYTE = np.arange(256)
 _DIGIT = (_BYTE >= 48) & (_BYTE <= 57)
 _UPPER = (_BYTE >= 65) & (_BYTE <= 90)
@@ -51,12 +56,24 @@ def _hash_words(found: list[str]) -> np.ndarray:
     return span_hashes(data, np.r_[0, ends[:-1]], ends)
 
 
-def template(block: Block) -> tuple[Words, np.ndarray, np.ndarray]:
-    """Words of the block's templates, their hashes, and which are placeholders.
+class Reading(NamedTuple):
+    """Windows of a block's texts: where their words lie, where each begins, its key, and which words are placeholders."""
+
+    words: Words
+    at: np.ndarray
+    keys: np.ndarray
+    slot: np.ndarray
+
+
+def readings(block: Block) -> Iterator[Reading]:
+    """The texts of a block as templates, in three readings.
 
     A word is a run of letters and digits, or a number with its points.  It is a
     number if it begins with a digit, a unit if it is one of :data:`UNITS` after a
     number, and a name if it has a capital within a sentence; names in a row are one.
+    The first word of a sentence has a capital anyway: the first reading takes it
+    for a plain word, the second for a name.  The third has no placeholders, and
+    its windows are whole sentences of any length.
     """
     data = block.data
     inside, digit = _WORD[data], _DIGIT[data]
@@ -71,23 +88,34 @@ def template(block: Block) -> tuple[Words, np.ndarray, np.ndarray]:
     found = words(block, inside)
     starts, ends, first = found
     if not len(starts):
-        return found, np.zeros(0, np.uint64), np.zeros(0, bool)
-    hashes = span_hashes(lower, starts, ends)
+        return
+    plain = span_hashes(lower, starts, ends)
     stops = np.r_[0, np.cumsum(_STOP[data])]
     begins = np.ones(len(starts), bool)
     begins[1:] = stops[starts[1:]] != stops[ends[:-1]]
     begins[first[:-1][first[:-1] < len(starts)]] = True
-    number, name = digit[starts], upper[starts] & ~begins
-    unit = np.r_[False, number[:-1]] & np.isin(hashes, _hash_words(UNITS)) & ~begins
-    hashes = np.select([number, name, unit], [_NUMBER, _NAME, _UNIT], hashes)
-    keep = np.r_[True, ~(name[1:] & name[:-1])] | begins
-    at = np.flatnonzero(keep)
-    kept = Words(starts[at], ends[np.r_[at[1:], len(starts)] - 1], np.r_[0, np.cumsum(keep)][first])
-    return kept, hashes[at], (number | name | unit)[at]
+    number = digit[starts]
+    unit = np.r_[False, number[:-1]] & np.isin(plain, _hash_words(UNITS)) & ~begins
+
+    for number_of, opening in enumerate((~begins, True)):
+        name = upper[starts] & opening
+        kinds = np.select([number, name, unit], [_NUMBER, _NAME, _UNIT], plain)
+        keep = np.r_[True, ~(name[1:] & name[:-1] & ~begins[:-1])] | begins
+        kept = np.flatnonzero(keep)
+        slot = (number | name | unit)[kept]
+        merged = Words(starts[kept], ends[np.r_[kept[1:], len(starts)] - 1], np.r_[0, np.cumsum(keep)][first])
+        keys, whole = window_hashes(kinds[kept], merged.first, WINDOW)
+        literals = np.r_[0, np.cumsum(~slot)]
+        whole &= literals[np.minimum(np.arange(len(keys)) + WINDOW, len(keys))] - literals[: len(keys)] >= LITERALS
+        yield Reading(merged, np.flatnonzero(whole), mix(keys[whole] + np.uint64(number_of)), slot)
+
+    sentences = np.flatnonzero(begins)
+    keys = span_hashes(plain, sentences, np.r_[sentences[1:], len(starts)])
+    yield Reading(found, sentences, mix(keys + np.uint64(SENTENCES)), np.zeros(len(starts), bool))
 
 
 def template_windows(texts: DataFrame, wanted: Broadcast | None = None) -> DataFrame:
-    """``id``, ``key``, ``at`` and ``slots`` of the template windows of texts (``id``, ``text``).
+    """``id``, ``reading``, ``key``, ``at`` and ``slots`` of the windows of texts (``id``, ``text``).
 
     ``slots`` has the value behind each placeholder of a window, in lower case,
     and null for its other words.  With ``wanted``, a bitmap of keys, other windows are left out.
@@ -98,20 +126,23 @@ def template_windows(texts: DataFrame, wanted: Broadcast | None = None) -> DataF
         for batch in batches:
             ids = batch.column(0).to_pylist()
             for block in blocks(batch.column(1)):
-                found, hashes, slot = template(block)
-                keys, whole = window_hashes(hashes, found.first, WINDOW)
-                literals = np.r_[0, np.cumsum(~slot)]
-                whole &= literals[np.minimum(np.arange(len(keys)) + WINDOW, len(keys))] - literals[: len(keys)] >= LITERALS
-                if wanted is not None:
-                    whole &= in_bitmap(wanted.value, keys)
-                at = np.flatnonzero(whole)
-                text = np.searchsorted(found.first, at, "right") - 1
-                value = lambda i: block.data[found.starts[i] : found.ends[i]].tobytes().decode(errors="replace").lower() if slot[i] else None
-                slots = [[value(i) for i in range(a, a + WINDOW)] for a in at]
-                columns = [pa.array([ids[block.first + t] for t in text], pa.int64()), pa.array(keys[at].view(np.int64)), pa.array(at - found.first[text]), pa.array(slots, pa.list_(pa.string()))]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "key", "at", "slots"])
-
-    return texts.mapInArrow(run, "id long, key long, at long, slots array<string>")
+                for number, (found, at, keys, slot) in enumerate(readings(block)):
+                    if wanted is not None:
+                        hit = in_bitmap(wanted.value, keys)
+                        at, keys = at[hit], keys[hit]
+                    text = np.searchsorted(found.first, at, "right") - 1
+                    value = lambda i: block.data[found.starts[i] : found.ends[i]].tobytes().decode(errors="replace").lower() if slot[i] else None
+                    slots = [[value(i) for i in range(a, a + WINDOW)] if number != SENTENCES else [] for a in at]
+                    columns = [
+                        pa.array([ids[block.first + t] for t in text], pa.int64()),
+                        pa.array(np.full(len(at), number, np.int32)),
+                        pa.array(keys.view(np.int64)),
+                        pa.array(at - found.first[text]),
+                        pa.array(slots, pa.list_(pa.string())),
+                    ]
+                    yield pa.RecordBatch.from_arrays(columns, ["id", "reading", "key", "at", "slots"])
+
+    return texts.mapInArrow(run, "id long, reading int, key long, at long, slots array<string>")
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text: str = "text", share: float = 0.8) -> DataFrame:
@@ -121,26 +152,29 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     least the given one, and ``changed`` the number of values that differ from the
     item's (0 for a plain copy).  Matches are grouped by how far apart the two
     texts stand; a group in which one value of the item stands for two values of
-    the document is ignored.  Null and empty texts, and items of under five template
-    words, match nothing; rows with a null id are not searched; rows with one id
-    count as one text.
+    the document is ignored.  An item too short for a template window is found
+    where a document has its sentences word for word.  Null and empty texts match
+    nothing; rows with a null id are not searched; rows with one id count as one text.
     """
     side = lambda df, key, text: df.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text")).where("id is not null")
-    items = stored(template_windows(side(benchmark, item_col, item_text)), "items")
+    read = stored(template_windows(side(benchmark, item_col, item_text)), "items")
+    templates = read.where(F.col("reading") != SENTENCES)
+    short = read.where(F.col("reading") == SENTENCES).join(templates.select("id").distinct(), "id", "left_anti")
+    items = stored(templates.unionByName(short), "items")
     wanted = docs.sparkSession.sparkContext.broadcast(bitmap(items, "key"))
-    sizes = items.groupBy("id").agg(F.count_distinct("at").alias("windows")).withColumnRenamed("id", "item_id")
-    asked = items.select(F.col("id").alias("item_id"), "key", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
+    sizes = items.groupBy(F.col("id").alias("item_id"), "reading").agg(F.count_distinct("at").alias("windows"))
+    asked = items.select(F.col("id").alias("item_id"), "reading", "key", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
 
-    hits = template_windows(side(docs, id_col, text_col), wanted).join(asked, "key")
+    hits = template_windows(side(docs, id_col, text_col), wanted).join(asked, ["reading", "key"])
     values = F.filter(F.arrays_zip(F.col("item_slots").alias("asked"), F.col("slots").alias("given")), lambda x: x["asked"].isNotNull())
-    lined_up = hits.groupBy("id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).agg(
+    lined_up = hits.groupBy("id", "item_id", "reading", (F.col("at") - F.col("item_at")).alias("shift")).agg(
         F.collect_set("item_at").alias("found"), F.array_distinct(F.flatten(F.collect_set(values))).alias("values")
     )
     consistent = lined_up.where(F.size("values") == F.size(F.array_distinct(F.transform("values", lambda x: x["asked"]))))
     changed = F.size(F.filter("values", lambda x: x["asked"] != x["given"]))
-    by_item = consistent.groupBy("id", "item_id").agg(F.size(F.array_distinct(F.flatten(F.collect_list("found")))).alias("n"), F.max(changed).alias("changed"))
-    found = by_item.join(sizes, "item_id").withColumn("share", F.col("n") / F.col("windows"))
-    return found.where(F.col("share") >= share).select("id", "item_id", "share", "changed")
+    by_item = consistent.groupBy("id", "item_id", "reading").agg(F.size(F.array_distinct(F.flatten(F.collect_list("found")))).alias("n"), F.max(changed).alias("changed"))
+    found = by_item.join(sizes, ["item_id", "reading"]).withColumn("share", F.col("n") / F.col("windows")).where(F.col("share") >= share)
+    return found.groupBy("id", "item_id").agg(F.max(F.struct("share", "changed")).alias("best")).select("id", "item_id", "best.*")
 
 
 def leaked_questions(spark, sf_dir: str) -> DataFrame:

@@ -34,6 +34,17 @@ def test_reworded_questions_are_found(spark, odd_texts, no_texts):
     assert contaminated(no_texts, benchmark).count() == 0 and contaminated(docs, benchmark.where("false")).count() == 0
 
 
+def test_questions_that_begin_with_names_and_short_ones(spark):
+    # Questions made up for the test.
+    item = "Anna has 12 apples in her basket. Anna gives 5 apples to Tom. How many apples does Anna keep?"
+    other = "Maria has 30 apples in her basket. Maria gives 9 apples to Jim. How many apples does Maria keep?"
+    mixed = "Maria has 30 apples in her basket. Peter gives 9 apples to Jim. How many apples does Laura keep?"
+    docs = [(1, other), (2, mixed), (3, item.lower().replace("anna", "Anna").replace("tom", "Tom")), (4, "Now then. Who was first? Nobody knows."), (5, "Who was first to say so?"), (6, "12 + 5 = 17")]
+    benchmark = spark.createDataFrame([(7, item), (8, "Who was first?"), (9, "12 + 5 = 17")], "item_id long, text string")
+    found = {(r["id"], r["item_id"], r["changed"]) for r in contaminated(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()}
+    assert found == {(1, 7, 4), (3, 7, 0), (4, 8, 0), (6, 9, 0)}
+
+
 def test_swapping_groups_does_not_change_the_score(spark):
     # Sentences made up for the test: insults often stand beside one group.
     rows = [(i, f"those muslims are idiots number{i % 7}" if i % 3 == 0 else f"the christians meet today number{i % 5}", int(i % 3 == 0)) for i in range(600)]
