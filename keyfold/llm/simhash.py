@@ -105,11 +105,13 @@ def first_documents(docs: DataFrame) -> DataFrame:
     """
     found = stored(near_duplicates(docs).groupBy("id", "text_hash", "component").agg(F.count("*").alias("n")), "groups")
     first = found.where("id = component").groupBy("component").agg(F.min("text_hash").alias("first"))
-    copies = found.join(first, "component").where("not (id <=> component and text_hash = first)")
+    # Only the rows that carry a group's smallest id need a look at its first text.
+    others = found.where("component is not null and not id <=> component").select("id", "text_hash")
+    repeats = found.where("id = component").join(first, "component").where("text_hash <> first").select("id", "text_hash")
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("text_hash"))
     listed = lambda rows: rows.select("id", "text_hash")
 
-    kept = docs.select(F.struct("*").alias("row"), "doc_id", "text").join(listed(copies), same, "left_anti")
+    kept = docs.select(F.struct("*").alias("row"), "doc_id", "text").join(others.unionByName(repeats), same, "left_anti")
     # Few rows are repeated whole, so only these are grouped by their text.
     repeated = listed(found.where("n > 1"))
     once = kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])
