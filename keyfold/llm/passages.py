@@ -25,6 +25,9 @@ _INSIDE = ~np.isin(np.arange(256), list(SPACES))
 #: Sorted runs that are compared at once.
 _CHUNK = 1 << 18
 
+#: Stands for a missing id while runs are sorted, so that it comes last.
+_NO_ID = (1 << 63) - 1
+
 
 def _lowest(values: np.ndarray, reach: int) -> np.ndarray:
     """The smallest of ``reach`` values from each on."""
@@ -61,25 +64,26 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs that several documents have, each with the smallest other id.
+    """Runs that several documents have, each with the first other document.
 
-    The rows are sorted by key, hash and id.  Equal runs at either end of a chunk may
+    The rows are sorted by key, hash, id and text.  Equal runs at either end of a chunk may
     go on in the next one: they are returned with key and hash too, and for them the
-    other id is that of this chunk, if there is one.
+    other document is that of this chunk, if there is one.
     """
-    for key, hash_, id_, at in _chunks(batches):
+    for key, hash_, id_, text, at in _chunks(batches):
         new = np.r_[True, (key[1:] != key[:-1]) | (hash_[1:] != hash_[:-1])]
-        group = np.cumsum(new) - 1
-        first = id_[new][group]
-        later = np.flatnonzero(id_ != first)
+        group, begin = np.cumsum(new) - 1, np.flatnonzero(new)
+        differs = (id_ != id_[begin][group]) | (text != text[begin][group])
+        later = np.flatnonzero(differs)
         several, where = np.unique(group[later], return_index=True)
-        second, shared = np.zeros(group[-1] + 1, np.int64), np.zeros(group[-1] + 1, bool)
-        second[several], shared[several] = id_[later[where]], True
+        second, shared = np.zeros(len(begin), np.int64), np.zeros(len(begin), bool)
+        second[several], shared[several] = later[where], True
         open_ = (group == 0) | (group == group[-1])
         keep = shared[group] | open_
-        other, closed = np.where(id_ != first, first, second[group])[keep], ~open_[keep]
-        columns = [pa.array(id_[keep]), pa.array(at[keep]), pa.array(other, mask=~shared[group][keep]), pa.array(key[keep], mask=closed), pa.array(hash_[keep], mask=closed)]
-        yield pa.RecordBatch.from_arrays(columns, ["id", "at", "other", "key", "hash"])
+        other, closed, alone = np.where(differs, begin[group], second[group])[keep], ~open_[keep], ~shared[group][keep]
+        columns = [pa.array(x[keep]) for x in (id_, text, at)]
+        columns += [pa.array(x[other], mask=alone) for x in (id_, text)] + [pa.array(x[keep], mask=closed) for x in (key, hash_)]
+        yield pa.RecordBatch.from_arrays(columns, ["id", "text", "at", "other_id", "other_text", "key", "hash"])
 
 
 def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50) -> DataFrame:
@@ -89,14 +93,17 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     another document has too belong to a passage, however many documents share
     them; overlapping ones are joined, and ``other_id`` is the smallest id of the
     other documents that have any of them.  Equal words are told by two 64-bit
-    hashes.  Null, empty and short texts share nothing, a passage that only its own
-    document repeats is left out, and rows with one id count as one document.
+    hashes.  Null, empty and short texts share nothing, and a passage that only its
+    own document repeats is left out.  Different texts of one id are documents of
+    their own, as are those without an id (``other_id`` is null if no other document
+    has one); rows that repeat both id and text count as one document.
 
     Runs are sorted by range, with id and place as the last columns: one passage
     in a third of all documents spreads over many tasks.
     """
     ship_package(docs.sparkSession)
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).where("id is not null")
+    text_ = F.col(text_col).cast("string")
+    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("id"), F.hash(text_).alias("text_hash"), text_.alias("text"))
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -111,30 +118,34 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy()
-            for block in blocks(batch.column(1)):
+            ids, hashes = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            for block in blocks(batch.column(2)):
                 text, at, key, hash_ = runs(block, min_words)
                 hit = in_bitmap(wanted.value, key)
-                columns = [key[hit].view(np.int64), hash_[hit].view(np.int64), ids[block.first + text[hit]], at[hit]]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "hash", "id", "at"])
+                row = block.first + text[hit]
+                columns = [key[hit].view(np.int64), hash_[hit].view(np.int64), ids[row], hashes[row], at[hit].astype(np.int32)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "hash", "id", "text", "at"])
 
-    order = ["key", "hash", "id", "at"]
-    found = stored(texts.mapInArrow(candidates, "key long, hash long, id long, at long"), "runs")
+    order = ["key", "hash", "id", "text", "at"]
+    found = stored(texts.mapInArrow(candidates, "key long, hash long, id long, text int, at int"), "runs")
     ordered = found.repartitionByRange(*order).sortWithinPartitions(*order)
-    compared = stored(ordered.mapInArrow(_compared, "id long, at long, other long, key long, hash long"), "matches")
-
-    # The two smallest ids of every run that may go on in another chunk, from the two smallest in each chunk.
-    ends = compared.where("key is not null").groupBy("key", "hash", F.least("id", "other").alias("low")).agg(F.min(F.greatest("id", "other")).alias("next"))
-    lowest = ends.select("key", "hash", F.explode(F.array("low", "next")).alias("low")).groupBy("key", "hash").agg(F.array_sort(F.collect_set("low")).alias("ids"))
-    lowest = lowest.select("key", "hash", F.expr("ids[0]").alias("first"), F.expr("get(ids, 1)").alias("second"))
-    other = F.expr("case when key is null then other when id = first then second else first end").alias("other")
-    shared = compared.join(F.broadcast(lowest), ["key", "hash"], "left").select("id", "at", other).where("other is not null")
-
-    earlier = Window.partitionBy("id").orderBy("at")
+    compared = stored(ordered.mapInArrow(_compared, "id long, text int, at int, other_id long, other_text int, key long, hash long"), "matches")
+
+    # The first two documents of every run that may go on in another chunk, from the first two in each chunk.
+    unsure = compared.where("key is not null").withColumn("doc", F.struct("id", "text"))
+    unsure = unsure.withColumn("other", F.when(F.col("other_id").isNotNull(), F.struct(F.col("other_id").alias("id"), F.col("other_text").alias("text"))))
+    ends = unsure.groupBy("key", "hash", F.least("doc", "other").alias("low")).agg(F.min(F.greatest("doc", "other")).alias("next"))
+    lowest = ends.select("key", "hash", F.explode(F.array("low", "next")).alias("low")).groupBy("key", "hash").agg(F.array_sort(F.collect_set("low")).alias("docs"))
+    lowest = lowest.select("key", "hash", F.expr("docs[0]").alias("first"), F.expr("get(docs, 1)").alias("second"))
+    settled = unsure.join(lowest, ["key", "hash"]).select("id", "text", "at", F.expr("if(doc = first, second.id, first.id)").alias("other_id"))
+    shared = compared.where("key is null").select("id", "text", "at", "other_id").unionByName(settled.where("other_id is not null"))
+
+    earlier = Window.partitionBy("id", "text").orderBy("at")
     new = F.coalesce(F.col("at") - F.lag("at").over(earlier) > min_words, F.lit(True))
     joined = shared.withColumn("new", new.cast("int")).withColumn("passage", F.sum("new").over(earlier))
-    passages = joined.groupBy("id", "passage").agg(F.min("at").alias("start_word"), (F.max("at") + min_words).alias("end_word"), F.min("other").alias("other_id"))
-    return passages.select("id", "start_word", "end_word", F.expr("end_word - start_word").alias("n_words"), "other_id")
+    passages = joined.groupBy("id", "text", "passage").agg(F.min("at").alias("start"), (F.max("at") + min_words).alias("end"), F.min("other_id").alias("other_id"))
+    known = lambda name: F.nullif(F.col(name), F.lit(_NO_ID)).alias(name)
+    return passages.select(known("id"), F.expr("cast(start as long) as start_word"), F.expr("cast(end as long) as end_word"), F.expr("cast(end - start as long) as n_words"), known("other_id"))
 
 
 def repeated_passages(spark, sf_dir: str) -> DataFrame:

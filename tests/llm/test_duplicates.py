@@ -62,3 +62,26 @@ def test_passages_are_found_beside_documents_with_only_their_tail(spark):
         wanted |= {(i, 40, 95, i + 1), (i + 1, 41, 96, i)}
     found = shared_passages(spark.createDataFrame(docs, "doc_id long, text string")).select("id", "start_word", "end_word", "other_id")
     assert {tuple(r) for r in found.collect()} == wanted
+
+
+def test_shared_passages_equal_brute_force_where_ids_repeat_or_are_missing(spark):
+    rng = random.Random(5)
+    text = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    passages = [text(60) for _ in range(4)]
+    one, two = f"{passages[0]} {text(45)}", f"{text(5)} {text(40)} {passages[1]}"
+    rows = [(1, one), (1, two), (1, two), (2, f"{text(9)} {passages[0]}"), (3, f"{passages[1]} {text(3)} {passages[2]}"), (None, f"{text(7)} {passages[2]}"), (None, passages[3]), (None, f"a {passages[3]}"), (4, f"{text(80)}")]
+    docs = sorted(set(rows), key=str)
+    grams = [[tuple(t.split()[i : i + 50]) for i in range(len(t.split()) - 49)] for _, t in docs]
+    wanted = []
+    for number, (id_, _) in enumerate(docs):
+        others = [{j for j, other in enumerate(grams) if j != number and gram in other} for gram in grams[number]]
+        hits = [i for i, found in enumerate(others) if found]
+        if hits:  # every text here shares one stretch, or two that a few words part
+            parts = [[hits[0]]]
+            for i in hits[1:]:
+                parts[-1].append(i) if i - parts[-1][-1] <= 50 else parts.append([i])
+            for part in parts:
+                ids = [docs[j][0] for i in part for j in others[i] if docs[j][0] is not None]
+                wanted.append((id_, part[0], part[-1] + 50, min(ids, default=None)))
+    found = shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).select("id", "start_word", "end_word", "other_id")
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(wanted, key=str) and len(wanted) == 8
