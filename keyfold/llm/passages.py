@@ -136,9 +136,11 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     unsure = unsure.withColumn("other", F.when(F.col("other_id").isNotNull(), F.struct(F.col("other_id").alias("id"), F.col("other_text").alias("text"))))
     ends = unsure.groupBy("key", "hash", F.least("doc", "other").alias("low")).agg(F.min(F.greatest("doc", "other")).alias("next"))
     lowest = ends.select("key", "hash", F.explode(F.array("low", "next")).alias("low")).groupBy("key", "hash").agg(F.array_sort(F.collect_set("low")).alias("docs"))
-    lowest = lowest.select("key", "hash", F.expr("docs[0]").alias("first"), F.expr("get(docs, 1)").alias("second"))
-    settled = unsure.join(lowest, ["key", "hash"]).select("id", "text", "at", F.expr("if(doc = first, second.id, first.id)").alias("other_id"))
-    shared = compared.where("key is null").select("id", "text", "at", "other_id").unionByName(settled.where("other_id is not null"))
+    lowest = lowest.select(F.col("key").alias("run"), F.col("hash").alias("run_hash"), F.expr("docs[0]").alias("first"), F.expr("get(docs, 1)").alias("second"))
+    # Stored, its size is known when the join is planned.  Rows that are settled get keys of their own, which match nothing.
+    run = (F.coalesce("key", F.xxhash64("id", "at")) == F.col("run")) & (F.coalesce("hash", "id") == F.col("run_hash"))
+    other = F.expr("case when key is null then other_id when struct(id, text) = first then second.id else first.id end").alias("other_id")
+    shared = compared.join(stored(lowest, "ends"), run, "left").select("id", "text", "at", other).where("other_id is not null")
 
     earlier = Window.partitionBy("id", "text").orderBy("at")
     new = F.coalesce(F.col("at") - F.lag("at").over(earlier) > min_words, F.lit(True))
