@@ -34,7 +34,8 @@ from keyfold.streaming.sinks import keyed_sink
 UNIQUE = ("unique", "LANDED_RECORDS", ",".join(RECORD_ID))
 
 
-def _run(writer, named: NamedQuery, spark: SparkSession) -> StreamingQuery:
+def run_named(writer, named: NamedQuery, spark: SparkSession) -> StreamingQuery:
+    """Process all that has landed under the query's checkpoint, then stop."""
     named.check_and_record(spark)
     q = writer.option("checkpointLocation", named.checkpoint).queryName(named.name).trigger(availableNow=True).start()
     q.awaitTermination()
@@ -49,7 +50,7 @@ def scan_records_stream(spark: SparkSession, landing: DataFrame, table_dir: str,
     use_rocksdb_state(spark)
     (seen_store,) = named.hold(UNIQUE)
     recs = unseen(text_records(landing), seen_store)
-    return _run(recs.writeStream.format("parquet").option("path", table_dir).outputMode("append"), named, spark)
+    return run_named(recs.writeStream.format("parquet").option("path", table_dir).outputMode("append"), named, spark)
 
 
 def _count_records(batch: DataFrame, key: str) -> DataFrame:
@@ -77,7 +78,7 @@ def click_totals_stream(
         recs = pre_filter(recs)
     totals = recs.groupBy(utf8_text("key").alias("link_id")).count()
     sink = keyed_sink(topic_dir, lambda b: _count_records(b, "link_id"))
-    return _run(totals.writeStream.outputMode("update").foreachBatch(sink), named, spark)
+    return run_named(totals.writeStream.outputMode("update").foreachBatch(sink), named, spark)
 
 
 def latest_by_key_stream(spark: SparkSession, landing: DataFrame, topic_dir: str, named: NamedQuery) -> StreamingQuery:
@@ -101,7 +102,7 @@ def latest_by_key_stream(spark: SparkSession, landing: DataFrame, topic_dir: str
             F.col("w.timestamp").alias("timestamp"),
         )
 
-    return _run(table.writeStream.outputMode("update").foreachBatch(keyed_sink(topic_dir, records)), named, spark)
+    return run_named(table.writeStream.outputMode("update").foreachBatch(keyed_sink(topic_dir, records)), named, spark)
 
 
 #: Tasks that one busy delivery id is spread over, unless a job says otherwise.
@@ -137,13 +138,13 @@ class Spread(NamedTuple):
 
 
 def lookup_rows(
-    landing: DataFrame, pre_filter: Callable[[DataFrame], DataFrame] | None = None, stop_on_bad: bool = False, value: str | None = None
+    landing: DataFrame, pre_filter: Callable[[DataFrame], DataFrame] | None = None, stop_on_bad: bool = False, value: str | None = None, more: Sequence[str] = ()
 ) -> DataFrame:
     """Both topics as rows of the lookup: reference changes, deliveries and bad payloads.
 
     The delivery id is in ``_k``; deliveries without one are left out, and so are changes
-    without a key.  ``value`` names a payload field to hand on.  Each payload is decoded once.  With
-    ``stop_on_bad`` a bad one fails the query.
+    without a key.  ``value`` names a payload field to hand on as text, ``more`` names others that
+    become columns of their own.  Each payload is decoded once.  With ``stop_on_bad`` a bad one fails the query.
     """
     src = pre_filter(landing) if pre_filter is not None else landing
     place = [*RECORD_ID, "timestamp"]
@@ -161,13 +162,14 @@ def lookup_rows(
         text(value and f"d.{value}").alias("value"),
         F.when(F.col("kind") == BAD, utf8_text("value")).alias("raw_value"),
         F.col("d.reason").alias("reason"),
+        *(F.col(f"d.{name}").alias(name) for name in more),
     )
     refs = src.where((F.col("topic") == ITEM_REF_TOPIC) & F.col("key").isNotNull())
     refs = refs.select(*place, utf8_text("key").alias("_k"), F.lit(CHANGE).alias("kind"), utf8_text("value").alias("value"), text(None).alias("raw_value"), text(None).alias("reason"))
-    return book.unionByName(refs)
+    return book.unionByName(refs, allowMissingColumns=True)
 
 
-def _stateful(rows: DataFrame, keys: list[str], processor: StatefulProcessor, schema: str, initial: DataFrame | None = None, initial_keys: list[str] | None = None) -> DataFrame:
+def stateful(rows: DataFrame, keys: list[str], processor: StatefulProcessor, schema: str, initial: DataFrame | None = None, initial_keys: list[str] | None = None) -> DataFrame:
     seeds = {} if initial is None else {"initialState": initial.groupBy(*(initial_keys or keys))}
     return rows.groupBy(*keys).transformWithState(processor, outputStructType=schema, outputMode="Append", timeMode="None", **seeds)
 
@@ -212,11 +214,11 @@ def deliveries_per_item_stream(
     seen_store, lookup_store, count_store = named.hold(UNIQUE, ("lookup", lookup_store, spread.named("deliveryId")), ("count", count_store, count_key))
     rows = unseen(lookup_rows(landing, pre_filter, stop_on_bad, count_key if by_value else None), seen_store, initial_seen)
     refs = None if initial_refs is None else spread.seeded(initial_refs)
-    partial = _stateful(spread.dealt(rows), ["_k", "part"], LookupCounts(lookup_store, by_value), PARTIAL_SCHEMA, refs, ["delivery_id", "part"])
+    partial = stateful(spread.dealt(rows), ["_k", "part"], LookupCounts(lookup_store, by_value), PARTIAL_SCHEMA, refs, ["delivery_id", "part"])
     # Bad payloads have no item; their numbers keep them from meeting in one task.
     part = F.when(F.col("reason").isNotNull(), F.pmod("offset", F.lit(PARTS))).otherwise(0).cast("int")
     seed_counts = None if initial_counts is None else initial_counts.withColumn("part", F.lit(0))
-    counts = _stateful(partial.where(F.col("item").isNotNull() | F.col("reason").isNotNull()).withColumn("part", part), ["item", "part"], ItemCounter(count_store), COUNT_SCHEMA, seed_counts)
+    counts = stateful(partial.where(F.col("item").isNotNull() | F.col("reason").isNotNull()).withColumn("part", part), ["item", "part"], ItemCounter(count_store), COUNT_SCHEMA, seed_counts)
     aside = quarantine_dir or f"{topic_dir}_quarantine"
 
     def split(batch: DataFrame, batch_id: int) -> None:
@@ -230,7 +232,7 @@ def deliveries_per_item_stream(
         if after_write is not None:
             after_write(batch_id)
 
-    return _run(counts.writeStream.outputMode("append").foreachBatch(split), named, spark)
+    return run_named(counts.writeStream.outputMode("append").foreachBatch(split), named, spark)
 
 
 def join_asof_stream(
@@ -241,8 +243,8 @@ def join_asof_stream(
     spread = Spread(tuple(busy_ids))
     seen_store, lookup_store = named.hold(UNIQUE, ("lookup", lookup_store, spread.named("deliveryId")))
     rows = unseen(lookup_rows(landing).where(F.col("kind") != BAD), seen_store)
-    matched = _stateful(spread.dealt(rows), ["_k", "part"], AsOfLookup(lookup_store), MATCH_SCHEMA)
-    return _run(matched.writeStream.format("parquet").option("path", table_dir).outputMode("append"), named, spark)
+    matched = stateful(spread.dealt(rows), ["_k", "part"], AsOfLookup(lookup_store), MATCH_SCHEMA)
+    return run_named(matched.writeStream.format("parquet").option("path", table_dir).outputMode("append"), named, spark)
 
 
 __all__ = [
