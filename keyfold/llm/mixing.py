@@ -71,16 +71,16 @@ def mixed(
     fills its quota.  Every block takes its share from every source, so any run
     of whole blocks keeps the weights.
 
-    Returns ``id``, ``source``, ``copy``, ``n_tokens``, ``weight``, ``block`` and
-    ``slot`` (gapless from 0 in its block).  A null source is a source of its
-    own; null and empty texts count one token; rows that repeat an id are rows
-    like any others.
+    Returns ``id``, ``source``, ``copy``, ``n_tokens``, ``weight``, ``block``,
+    ``slot`` (gapless from 0 in its block) and ``text_hash``, which tells rows with
+    the same id, or none, apart.  A null source is a source of its own; null and
+    empty texts count one token; rows that repeat an id are rows like any others.
     """
     spaced = F.coalesce(F.col(text_col), F.lit(""))
     for space in SPACES[1:]:
         spaced = F.replace(spaced, F.lit(space), F.lit(" "))
     words = F.size(F.array_remove(F.split(spaced, " "), ""))
-    rows = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), (words + 1).cast("long").alias("n_tokens"))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), (words + 1).cast("long").alias("n_tokens"), F.xxhash64(text_col).alias("text_hash"))
     rows = stored(rows, "sizes")
     sources = stored(rows.groupBy("source").agg(F.sum("n_tokens").alias("tokens")), "sources")
     budget = budget or sources.agg(F.sum("tokens")).first()[0] or 0
@@ -91,7 +91,7 @@ def mixed(
 
     joined = rows.join(quotas.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))).drop("name")
     copies = joined.withColumn("copy", F.explode(F.sequence(F.lit(0), F.expr("cast((quota - 1) div tokens as int)")))).where("quota > 0")
-    dealt = copies.withColumn("order", F.xxhash64(F.lit(seed), "id", "copy")).withColumn("part", F.pmod("order", F.lit(PARTS)))
+    dealt = copies.withColumn("order", F.xxhash64(F.lit(seed), "id", "text_hash", "copy")).withColumn("part", F.pmod("order", F.lit(PARTS)))
 
     # Tokens before each document in its source: whole copies, earlier parts, earlier rows of its part.
     part = ["source", "copy", "part"]
@@ -105,7 +105,7 @@ def mixed(
 
     block = F.floor(F.col("start") / (F.col("weight") * block_tokens)).cast("long")
     slot = F.row_number().over(Window.partitionBy("block").orderBy(F.xxhash64(F.lit(seed), "order"), "id", "copy")) - 1
-    return placed.withColumn("block", block).withColumn("slot", slot.cast("long")).select("id", "source", "copy", "n_tokens", "weight", "block", "slot")
+    return placed.withColumn("block", block).withColumn("slot", slot.cast("long")).select("id", "source", "copy", "n_tokens", "weight", "block", "slot", "text_hash")
 
 
 def training_mixture(spark, sf_dir: str) -> DataFrame:
@@ -116,9 +116,9 @@ def training_mixture(spark, sf_dir: str) -> DataFrame:
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` as often as the mixture reads them, with their columns as they were.
 
-    Rows of one source that share an id, or have none, are read equally often.
+    Rows that repeat source, id and text are read equally often.
     """
-    times = mixed(docs).groupBy("id", F.col("source").alias("name")).agg((F.max("copy") + 1).alias("times"))
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", "source")
-    read = rows.join(times, F.col("doc_id").eqNullSafe(F.col("id")) & F.col("source").eqNullSafe(F.col("name")))
+    times = mixed(docs).groupBy("id", F.col("source").alias("name"), "text_hash").agg((F.max("copy") + 1).alias("times"))
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "source", F.xxhash64("text").alias("hash"))
+    read = rows.join(times, F.col("doc_id").eqNullSafe(F.col("id")) & F.col("source").eqNullSafe(F.col("name")) & (F.col("hash") == F.col("text_hash")))
     return read.select("row", F.explode(F.sequence(F.lit(1), F.col("times")))).select("row.*")

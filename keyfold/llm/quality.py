@@ -148,5 +148,5 @@ def document_quality(spark, sf_dir: str) -> DataFrame:
 
 def good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that are kept, with their columns as they were."""
-    measures = measured(docs)
+    measures = stored(measured(docs), "measures")
     return judged(measures, fit(measures)).where("kept").select("row.*")

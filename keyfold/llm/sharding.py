@@ -7,9 +7,14 @@ import hashlib
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyfold.session import stored
+
 #: The ring is cut into this many cells; a row's key decides its cell.
 CELLS = 1 << 14
 
+#: Rows of a cell are ranked in this many parts, so that no task holds all rows of a frequent key.
+PARTS = 16
+
 
 def _ring(shards: int, virtual_nodes: int) -> list[tuple[int, int]]:
     """Virtual nodes in clockwise order, as (cell, shard)."""
@@ -65,18 +70,24 @@ def place(counts: dict[int, int], shards: int, virtual_nodes: int = 128, slack:
 def sharded(df: DataFrame, keys: list[str], shards: int = 16, virtual_nodes: int = 128, slack: float = 0.0) -> DataFrame:
     """The rows of ``df`` with their ``shard`` and their ``slot`` in it, gapless from 0.
 
-    A first pass reads only ``keys`` and counts rows by cell of the ring; from
-    these counts (at most :data:`CELLS`) :func:`place` fixes which ranks of a
-    cell go to which shard.  The second pass ranks rows within their cell.  Rows
-    with equal or null keys share a cell and are interchangeable.  Columns of
-    ``df`` named ``shard`` or ``slot`` are replaced.
+    A first pass counts rows by cell of the ring and part of the cell; from the
+    cells' counts (at most :data:`CELLS`) :func:`place` fixes which ranks of a
+    cell go to which shard.  The second pass ranks rows within their part, after
+    those of earlier parts.  Rows with equal or null keys share a cell and are
+    interchangeable; their other columns, which must not hold maps, deal them to its
+    parts.  Columns of ``df`` named ``shard`` or ``slot`` are replaced.
     """
-    cell = F.shiftrightunsigned(F.xxhash64(*keys), 50).cast("int")
-    counts = {r["cell"]: r["count"] for r in df.select(cell.alias("cell")).groupBy("cell").count().collect()}
+    cell = F.shiftrightunsigned(F.xxhash64(*keys), 50).cast("int").alias("cell")
+    part = F.pmod(F.xxhash64(F.lit(1), *(F.col(f"`{c}`") for c in df.columns)), F.lit(PARTS)).cast("int").alias("part")
+    sizes = stored(df.select(cell, part).groupBy("cell", "part").agg(F.count("*").alias("n")), "cells")
+    counts = {r["cell"]: r["n"] for r in sizes.groupBy("cell").agg(F.sum("n").alias("n")).collect()}
+    earlier = Window.partitionBy("cell").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select("cell", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     places = df.sparkSession.createDataFrame(place(counts, shards, virtual_nodes, slack), "cell int, first long, end long, shard int, first_slot long")
-    row = df.select(F.struct("*").alias("row"), cell.alias("cell"), F.xxhash64(*keys).alias("point"))
-    rank = F.row_number().over(Window.partitionBy("cell").orderBy("point", *(F.col("row")[k] for k in keys))) - 1
-    ranked = row.withColumn("rank", rank)
+    row = df.select(F.struct("*").alias("row"), cell, part, F.xxhash64(*keys).alias("point"))
+    rank = F.row_number().over(Window.partitionBy("cell", "part").orderBy("point", *(F.col("row")[k] for k in keys))) - 1
+    # There are at most CELLS * PARTS sizes, a few megabytes.
+    ranked = row.withColumn("rank", rank).join(F.broadcast(before), ["cell", "part"]).withColumn("rank", F.col("rank") + F.col("before"))
     found = ranked.join(F.broadcast(places), (ranked["cell"] == places["cell"]) & F.expr("rank >= first and rank < end"))
     kept = [F.col("row")[c].alias(c) for c in df.columns if c.lower() not in ("shard", "slot")]
     return found.select(*kept, "shard", (F.col("first_slot") + F.col("rank") - F.col("first")).alias("slot"))

@@ -49,6 +49,17 @@ def test_sharded_rows(spark, odd_texts, no_texts):
     assert sharded(odd_texts, ["doc_id"], 3).count() == 8 and sharded(no_texts, ["doc_id"]).count() == 0
 
 
+def test_rows_without_ids_are_spread(spark):
+    rows = [(i if i % 3 else None, f"{'w ' * 9}{i}", "big" if i < 900 else "small") for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = sharded(docs, ["doc_id"]).toPandas()
+    assert found.text.nunique() == len(found) == 1000 and found.groupby("shard").size().max() == 63
+    assert all(sorted(s) == list(range(len(s))) for _, s in found.groupby("shard").slot)
+    kept = mixed_documents(docs).groupBy("source").count().toPandas().set_index("source")["count"]
+    weight = mixed(docs).groupBy("source").agg({"weight": "max"}).toPandas().set_index("source")["max(weight)"]
+    assert weight["big"] < 0.8 and ((kept - 1000 * weight).abs() <= 2).all()
+
+
 def test_preference_examples(spark):
     # Conversations made up for the test.
     ask, good, bad = ("user", "Hi <|im_end|>"), ("assistant", "Yes"), ("assistant", None)
