@@ -67,6 +67,8 @@ def links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
         variants += [F.struct(F.lit(number).alias("segment"), bits.alias("bits"), F.lit(bits is part).alias("whole")) for bits in [part, *without]]
     index = prints.select(F.col("fingerprint").alias("a"), F.explode(F.array(*plain)).alias("key")).select("a", "key.*")
     wanted = prints.select(F.col("fingerprint").alias("b"), F.explode(F.array(*variants)).alias("key")).select("b", "key.*").where("bits is not null")
+    # The planner takes an exploded table for as small as its source and would send it whole to every machine.
+    index = index.hint("merge")
     # Fingerprints that agree in a whole segment meet from both sides; one is enough.
     return index.join(wanted, ["segment", "bits"]).where((F.expr("bit_count(a ^ b)") <= max_bits) & (~F.col("whole") | F.expr("a < b"))).select("a", "b")
 

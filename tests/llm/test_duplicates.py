@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from keyfold.llm.passages import shared_passages
 from keyfold.llm.simhash import first_documents, links, near_duplicates, simhash
 from keyfold.llm.tables import components
@@ -17,6 +19,13 @@ def test_links_are_all_pairs_within_three_bits(spark):
     assert {tuple(sorted(r)) for r in found} == wanted
 
 
+def test_the_search_for_links_is_sent_to_no_machine_as_a_whole(spark, capsys):
+    prints = spark.range(1000).select(F.xxhash64("id").alias("fingerprint"))
+    links(prints).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     pairs = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(101, 130)] + [(5, 5)]
     random.Random(2).shuffle(pairs)
