@@ -277,17 +277,19 @@ def run_increment(
     if prev is not None and ledger_day < prev:
         raise ValueError(f"{ledger_day} comes before {prev}, which is already counted; its deliveries would see later items")
     day_changes = changelog(ref_landing.where(in_day))
+    dels = good(decode_bookings(bookings_landing.where(in_day), unique=False))
+    dels = stored(dels.select("partition", "offset", "timestamp", "deliveryId"), "delivery_ids")
     if prev is not None:
         state = spark.read.parquet(os.path.join(store_dir, "item_ref_table", prev))
         counts = spark.read.parquet(os.path.join(store_dir, "item_counts", prev))
-        # The carried table enters the lookup as changes just before the day starts.
-        carried = state.withColumn("timestamp", instant(start - dt.timedelta(microseconds=1)))
+        # The carried table enters the lookup as changes just before the day starts, for the ids booked on that day.
+        booked = dels.select(F.col("deliveryId").alias("delivery_id")).distinct()
+        carried = state.join(booked, "delivery_id", "left_semi").withColumn("timestamp", instant(start - dt.timedelta(microseconds=1)))
         lookup_changes = carried.unionByName(day_changes.select(*carried.columns))
     else:
         state = None
         counts = spark.createDataFrame([], "item string, count bigint")
         lookup_changes = day_changes
-    dels = good(decode_bookings(bookings_landing.where(in_day), unique=False))
     day_counts = count_items(join_as_of(dels, lookup_changes))
     new_counts = counts.unionByName(day_counts).groupBy("item").agg(F.sum("count").alias("count"))
     new_state = _ref_state(day_changes if state is None else state.select(*day_changes.columns).unionByName(day_changes))

@@ -54,3 +54,17 @@ def test_daily_runs_add_up_to_one_run(spark, small, tmp_path):
     found = {r["item"]: r["count"] for r in deliveries.stored_counts(spark, str(tmp_path)).collect()}
     whole = deliveries.matched(spark, small, deliveries.deliveries(spark, small).where(deliveries.F.to_date("timestamp") <= days[-1]))
     assert found == {r["item"]: r["count"] for r in deliveries.count_items(whole).collect()}
+
+
+def test_daily_runs_look_up_only_ids_booked_that_day(spark, small, tmp_path, monkeypatch):
+    booked = deliveries.by_day(bookings.bookings(spark, small), "test_days")
+    changes = deliveries.by_day(reference.item_refs(spark, small), "test_days")
+    looked, join = [], deliveries.join_as_of
+    monkeypatch.setattr(deliveries, "join_as_of", lambda *sides: looked.append(sides) or join(*sides))
+    for day in deliveries.feed_days(booked, changes)[:2]:
+        deliveries.run_increment(spark, booked.where(booked["day"] == day), changes.where(changes["day"] == day), str(tmp_path), day)
+    found, table = looked[1]
+    assert "from_json" not in plan(found)
+    carried = table.where(deliveries.F.to_date("timestamp") < day)
+    ids = {r[0] for r in found.select("deliveryId").collect()}
+    assert carried.count() > 0 and {r["delivery_id"] for r in carried.collect()} <= ids
