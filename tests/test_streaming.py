@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -10,11 +11,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from keyfold.plans.deliveries import decode_count_records
-from keyfold.schemas import BOOKING_TOPIC
+from keyfold.schemas import BOOKING_TOPIC, ITEM_REF_TOPIC
 from keyfold.sources.landing import read_landing_stream
 from keyfold.sources.topics import read_compacted, read_topic
 from keyfold.streaming import jobs, state
 from keyfold.streaming.naming import NamedQuery, NamingError
+from keyfold.streaming.processors import CHANGE, as_of
 from keyfold.streaming.seen import add_offsets
 from landing_rows import envelope_rows
 from test_tables import timeline_landings
@@ -128,6 +130,40 @@ def test_busy_ids_are_dealt_over_parts(spark):
     assert parts("d2", jobs.DELIVERY) == parts("d2", jobs.CHANGE) == [0]
 
 
+def test_ids_share_entries_of_the_lookup_store(spark, tmp_path):
+    landing, ids, named = str(tmp_path / "landing"), 3 * 256, NamedQuery(str(tmp_path / "cp"), "app", "shared")
+    envelope_rows(spark, [(b"d%d" % i, b"A", 0, i, i) for i in range(ids)], ITEM_REF_TOPIC).coalesce(1).write.parquet(landing)
+    run(spark, landing, str(tmp_path / "topic"), named)
+    assert state.read_refs(spark, named, "ITEM_REF_STORE").distinct().count() == ids
+    assert state.read_store(spark, named, "ITEM_REF_STORE").count() <= ids / 3
+
+
+_ROW = st.tuples(st.sampled_from("ab"), st.integers(0, 1), st.integers(0, 1), st.integers(0, 5), st.integers(0, 1), st.integers(0, 9), st.sampled_from(["A", "B", None]))
+
+
+@given(st.lists(st.lists(_ROW, min_size=1), max_size=3))
+def test_a_table_of_rows_is_matched_as_one_after_the_other(batches):
+    fields = {"_k": pa.string(), "part": pa.int32(), "kind": pa.int32(), "timestamp": pa.timestamp("us", "UTC"), "partition": pa.int32(), "offset": pa.int64(), "value": pa.string()}
+    held = pa.schema({"_k": pa.string(), "part": pa.int32(), "offset": pa.int64(), "partition": pa.int32(), "item": pa.string()}).empty_table()
+    best, places = {}, set()
+    for batch in batches:
+        # A change has one place in the feed.
+        batch = [r for i, r in enumerate(batch) if r[4:6] not in places | {q[4:6] for q in batch[:i]}]
+        places |= {r[4:6] for r in batch}
+        wanted = set()
+        for key, part, kind, _, partition, offset, value in sorted(batch, key=lambda r: (r[3], r[2], r[4], r[5])):
+            now = best.get((key, part))
+            if kind == CHANGE:
+                best[key, part] = max(now or (-1,), (offset, partition, value), key=lambda c: c[:2])
+            elif now and now[2] is not None:
+                wanted.add((partition, offset, now[2], now[0]))
+        if batch:
+            rows = pa.table([pa.array(column, type_) for column, type_ in zip(zip(*batch), fields.values())], names=list(fields))
+            held, found, entries = as_of(held, rows)
+            assert {(batch[i][4], batch[i][5], e["item"], e["offset"]) for i, e in zip(found, entries.to_pylist())} == wanted and len(found) == len(wanted)
+            assert {(e["_k"], e["part"]): (e["offset"], e["partition"], e["item"]) for e in held.to_pylist()} == best and len(held) == len(best)
+
+
 @given(st.lists(st.lists(st.integers(0, 40), min_size=1)))
 def test_offset_ranges(batches):
     ranges, seen = np.zeros(0, np.int64), set()
