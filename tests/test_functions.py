@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from keyfold.functions.payload import decode_delivery, encode_delivery, payload_field_names
+from keyfold.functions.payload import decode_delivery, decode_payloads, encode_delivery, payload_field_names
 from keyfold.functions.text import utf8_text
 from keyfold.functions.wire import be8_to_long, long_to_be8, long_to_be8_hex
 
@@ -84,3 +84,18 @@ def test_count_wire_rejects_other_lengths(spark):
     df = spark.createDataFrame([(b"\x01\x02",)], "b binary")
     with pytest.raises(Exception):
         df.select(be8_to_long("b")).collect()
+
+
+def test_numbers_written_in_any_way_decode_alike(spark):
+    written = {"7": 7, "007": 7, "+7": 7, " 7 ": 7, "7.0": 7, "7e2": 700, "-0": 0, "-2147483648": -(2**31), "2147483648": None, "": None, "7.5": None}
+    rows = [(f'{{"numberOfTires":"{text}"}}'.encode(),) for text in written]
+    got = [r.d for r in decode_payloads(spark.createDataFrame(rows, "value binary")).collect()]
+    assert [d.numberOfTires for d in got] == list(written.values())
+    assert [d.reason for d in got] == [None if n is not None else "bad_tires" for n in written.values()]
+
+
+def test_a_filter_on_decoded_fields_does_not_judge_the_payload_again(spark):
+    good = decode_payloads(spark.createDataFrame([(b"{}",)], "value binary")).where("not d.corrupt and d.deliveryId is not null")
+    plan = good._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json") == 1
+    assert not [line for line in plan.splitlines() if "Filter" in line and "decimal" in line]
